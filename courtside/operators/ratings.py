@@ -31,7 +31,7 @@ so far in the league gets a row, idle teams included.
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.functions import venue_adjustment
@@ -41,8 +41,12 @@ GAME_LOG_SCHEMA = ("GameID bigint, League string, Season int, DayNum int, WTeamI
                    "LTeamID bigint, EloW_before double, EloL_before double, Expected double, "
                    "Moved double")
 
+GRID_SCHEMA = "k double, home_adv double, " + ELO_SCHEMA
+
 _ELO_ARROW = pa.schema([("League", pa.string()), ("Season", pa.int32()),
                         ("TeamID", pa.int64()), ("Elo", pa.float64())])
+_GRID_ARROW = pa.schema([("k", pa.float64()), ("home_adv", pa.float64())] + list(zip(
+    _ELO_ARROW.names, _ELO_ARROW.types)))
 _LOG_ARROW = pa.schema([("GameID", pa.int64()), ("League", pa.string()), ("Season", pa.int32()),
                         ("DayNum", pa.int32()), ("WTeamID", pa.int64()), ("LTeamID", pa.int64()),
                         ("EloW_before", pa.float64()), ("EloL_before", pa.float64()),
@@ -53,13 +57,17 @@ _KIND_GAME = 1
 _FLUSH_ROWS = 65536
 
 
-def rating_inputs(games: DataFrame, k: float, home_adv: float) -> DataFrame:
-    """The projected game stream the fold consumes (one row per game)."""
+def rating_inputs(games: DataFrame) -> DataFrame:
+    """The projected game stream the fold consumes (one row per game).
+
+    ``Venue`` is +1 / -1 / 0 for a winner at home / away / elsewhere and
+    ``Base`` is ln(1 + margin) / 2; the fold scales them by each parameter
+    set's home advantage and k.
+    """
     return games.select(
         "League", "Season", F.lit(_KIND_GAME).alias("Kind"), "DayNum", "GameID",
-        "WTeamID", "LTeamID",
-        venue_adjustment("WLoc", home_adv).alias("H"),
-        (F.lit(float(k)) * F.log1p(F.abs(F.col("WScore") - F.col("LScore"))) / 2.0).alias("Step"),
+        "WTeamID", "LTeamID", venue_adjustment("WLoc", 1.0).alias("Venue"),
+        (F.log1p(F.abs(F.col("WScore") - F.col("LScore"))) / 2.0).alias("Base"),
         F.lit(None).cast("double").alias("StateElo"),
     )
 
@@ -69,31 +77,35 @@ def state_inputs(state: DataFrame) -> DataFrame:
     return state.select(
         "League", "Season", F.lit(_KIND_STATE).alias("Kind"), F.lit(-1).alias("DayNum"),
         F.lit(None).cast("bigint").alias("GameID"), F.col("TeamID").alias("WTeamID"),
-        F.lit(None).cast("bigint").alias("LTeamID"), F.lit(0.0).alias("H"),
-        F.lit(0.0).alias("Step"), F.col("Elo").alias("StateElo"),
+        F.lit(None).cast("bigint").alias("LTeamID"), F.lit(0.0).alias("Venue"),
+        F.lit(0.0).alias("Base"), F.col("Elo").alias("StateElo"),
     )
 
 
-def _make_fold(init: float, carry: float, emit_games: bool):
-    init = float(init)
-    carry = float(carry)
+def _make_fold(params: list, emit_games: bool, tagged: bool):
+    """Build the partition fold for one or more (k, home_adv, init, carry) parameter sets."""
+    params = [tuple(float(x) for x in p) for p in params]
+    schema = _LOG_ARROW if emit_games else (_GRID_ARROW if tagged else _ELO_ARROW)
 
     def fold(batches):
         league = None
         season = None
         from_state = False
-        ratings: dict = {}
-        out: dict = {name: [] for name in (_LOG_ARROW if emit_games else _ELO_ARROW).names}
-        schema = _LOG_ARROW if emit_games else _ELO_ARROW
+        books = [dict() for _ in params]
+        out: dict = {name: [] for name in schema.names}
 
         def close_season():
             if emit_games or league is None or season is None or from_state:
                 return
-            for team, value in ratings.items():
-                out["League"].append(league)
-                out["Season"].append(season)
-                out["TeamID"].append(team)
-                out["Elo"].append(value)
+            for (k, adv, _, _), ratings in zip(params, books):
+                for team, value in ratings.items():
+                    if tagged:
+                        out["k"].append(k)
+                        out["home_adv"].append(adv)
+                    out["League"].append(league)
+                    out["Season"].append(season)
+                    out["TeamID"].append(team)
+                    out["Elo"].append(value)
 
         def flush():
             batch = pa.RecordBatch.from_pydict(out, schema=schema)
@@ -104,27 +116,31 @@ def _make_fold(init: float, carry: float, emit_games: bool):
         for batch in batches:
             cols = batch.to_pydict()
             lg, ss, kind, day, gid = cols["League"], cols["Season"], cols["Kind"], cols["DayNum"], cols["GameID"]
-            wt, lt, hh, st, se = cols["WTeamID"], cols["LTeamID"], cols["H"], cols["Step"], cols["StateElo"]
+            wt, lt, venue, base, se = cols["WTeamID"], cols["LTeamID"], cols["Venue"], cols["Base"], cols["StateElo"]
             for i in range(len(lg)):
                 if lg[i] != league:
                     close_season()
-                    league, season, from_state, ratings = lg[i], None, False, {}
+                    league, season, from_state = lg[i], None, False
+                    books = [dict() for _ in params]
                 if kind[i] == _KIND_STATE:
                     season, from_state = ss[i], True
-                    ratings[wt[i]] = se[i]
+                    for ratings in books:
+                        ratings[wt[i]] = se[i]
                     continue
                 if ss[i] != season:
                     close_season()
-                    for team in ratings:
-                        ratings[team] = init + carry * (ratings[team] - init)
+                    for (_, _, init, carry), ratings in zip(params, books):
+                        for team in ratings:
+                            ratings[team] = init + carry * (ratings[team] - init)
                     season, from_state = ss[i], False
                 w, l_ = wt[i], lt[i]
-                rw = ratings.get(w, init)
-                rl = ratings.get(l_, init)
-                expected = 1.0 / (1.0 + 10.0 ** ((rl - (rw + hh[i])) / 400.0))
-                moved = st[i] * (1.0 - expected)
-                ratings[w] = rw + moved
-                ratings[l_] = rl - moved
+                for (k, adv, init, _), ratings in zip(params, books):
+                    rw = ratings.get(w, init)
+                    rl = ratings.get(l_, init)
+                    expected = 1.0 / (1.0 + 10.0 ** ((rl - (rw + venue[i] * adv)) / 400.0))
+                    moved = k * base[i] * (1.0 - expected)
+                    ratings[w] = rw + moved
+                    ratings[l_] = rl - moved
                 if emit_games:
                     out["GameID"].append(gid[i])
                     out["League"].append(league)
@@ -136,22 +152,22 @@ def _make_fold(init: float, carry: float, emit_games: bool):
                     out["EloL_before"].append(rl)
                     out["Expected"].append(expected)
                     out["Moved"].append(moved)
-            if len(next(iter(out.values()))) >= _FLUSH_ROWS:
+            if len(out["League"]) >= _FLUSH_ROWS:
                 yield flush()
         close_season()
-        if len(next(iter(out.values()))):
+        if len(out["League"]):
             yield flush()
 
     return fold
 
 
-def _run_fold(stream: DataFrame, init: float, carry: float, emit_games: bool) -> DataFrame:
+def _run_fold(stream: DataFrame, params: list, emit_games: bool = False, tagged: bool = False) -> DataFrame:
     spark = stream.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (stream.repartition(parts, "League")
                .sortWithinPartitions("League", "Season", "Kind", "DayNum", "GameID"))
-    schema = GAME_LOG_SCHEMA if emit_games else ELO_SCHEMA
-    return ordered.mapInArrow(_make_fold(init, carry, emit_games), schema)
+    schema = GAME_LOG_SCHEMA if emit_games else (GRID_SCHEMA if tagged else ELO_SCHEMA)
+    return ordered.mapInArrow(_make_fold(params, emit_games, tagged), schema)
 
 
 def elo_ratings(games: DataFrame, k: float = 20.0, home_adv: float = 100.0,
@@ -163,16 +179,53 @@ def elo_ratings(games: DataFrame, k: float = 20.0, home_adv: float = 100.0,
     finished season; the fold starts from them and only ``games`` of later
     seasons should be passed.
     """
-    stream = rating_inputs(games, k, home_adv)
+    stream = rating_inputs(games)
     if state is not None:
         stream = stream.unionByName(state_inputs(state))
-    return _run_fold(stream, init, carry, emit_games=False)
+    return _run_fold(stream, [(k, home_adv, init, carry)])
+
+
+def elo_ratings_grid(games: DataFrame, grid: list[tuple[float, float]], init: float = 1500.0,
+                     carry: float = 0.75) -> DataFrame:
+    """Season-end ratings for several (k, home_adv) pairs in one sorted pass over the games."""
+    return _run_fold(rating_inputs(games), [(k, h, init, carry) for k, h in grid], tagged=True)
 
 
 def elo_game_log(games: DataFrame, k: float = 20.0, home_adv: float = 100.0,
                  init: float = 1500.0, carry: float = 0.75) -> DataFrame:
     """One row per game: both ratings before it, the winner's expectation and points moved."""
-    return _run_fold(rating_inputs(games, k, home_adv), init, carry, emit_games=True)
+    return _run_fold(rating_inputs(games), [(k, home_adv, init, carry)], emit_games=True)
+
+
+def rating_forecast(tourney: DataFrame, elo: DataFrame, keys: tuple = ()) -> DataFrame:
+    """Rating-only probability that each tournament winner wins (venue ignored).
+
+    ``keys`` names extra columns of ``elo`` (such as a parameter set) that
+    the lookups must match as well.
+    """
+    keys = list(keys)
+    we = elo.select(*keys, "League", "Season", F.col("TeamID").alias("WTeamID"), F.col("Elo").alias("EloW"))
+    le = elo.select(*keys, "League", "Season", F.col("TeamID").alias("LTeamID"), F.col("Elo").alias("EloL"))
+    games = tourney.select("GameID", "League", "Season", "WTeamID", "LTeamID")
+    # With parameter keys the winner lookup fans each game out to its rated parameter sets.
+    how = "inner" if keys else "left"
+    return (games.join(we, ["League", "Season", "WTeamID"], how)
+            .join(le, [*keys, "League", "Season", "LTeamID"], how)
+            .select(*keys, "GameID", "League", "Season", "WTeamID", "LTeamID", "EloW", "EloL",
+                    (1.0 / (1.0 + F.pow(F.lit(10.0), (F.col("EloL") - F.col("EloW")) / 400.0))).alias("ProbW")))
+
+
+def elo_parameter_search(games: DataFrame, tourney: DataFrame, ks=(10.0, 20.0, 30.0, 40.0),
+                         home_advs=(0.0, 50.0, 100.0, 150.0), init: float = 1500.0) -> DataFrame:
+    """Tournament log loss of season-end ratings for every (k, home_adv) pair; best pairs flagged."""
+    grid = [(float(k), float(h)) for k in ks for h in home_advs]
+    elo = elo_ratings_grid(games, grid, init)
+    fc = rating_forecast(tourney, elo, keys=("k", "home_adv")).filter(F.col("ProbW").isNotNull())
+    scores = fc.groupBy("k", "home_adv").agg(F.count(F.lit(1)).alias("Games"),
+                                             F.avg(-F.log("ProbW")).alias("LogLoss"))
+    # One row per parameter pair, so the global window holds only the grid.
+    best = F.min("LogLoss").over(Window.partitionBy())
+    return scores.select("k", "home_adv", "Games", "LogLoss", (F.col("LogLoss") == best).alias("Best"))
 
 
 def elo_ratings_resumable(games: DataFrame, state_dir: str, k: float = 20.0,
