@@ -245,9 +245,9 @@ def elo_ratings_resumable(games: DataFrame, state_dir: str, k: float = 20.0,
     todo = games
     state = None
     if stored is not None:
-        last = stored.groupBy("League").agg(F.max("Season").alias("_done"))
-        state = stored.join(last, "League").filter(F.col("Season") == F.col("_done")).drop("_done")
-        todo = (games.join(last, "League", "left")
+        state = last_stored_season(stored).checkpoint(eager=True)
+        done = state.select("League", F.col("Season").alias("_done")).distinct()
+        todo = (games.join(done, "League", "left")
                 .filter(F.col("_done").isNull() | (F.col("Season") > F.col("_done"))).drop("_done"))
     if stop_after_season is not None:
         todo = todo.filter(F.col("Season") <= stop_after_season)
@@ -257,6 +257,20 @@ def elo_ratings_resumable(games: DataFrame, state_dir: str, k: float = 20.0,
     return _read_state(spark, state_dir)
 
 
+def last_stored_season(stored: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """Each league's rows of its last stored season (before ``before.FirstSeason`` when given).
+
+    The per-league season bound is a small aggregate joined back, so no
+    window has to hold a league's rows.
+    """
+    rows = stored
+    if before is not None:
+        rows = rows.join(before.select("League", "FirstSeason"), "League").filter(
+            F.col("Season") < F.col("FirstSeason")).drop("FirstSeason")
+    last = rows.groupBy("League").agg(F.max("Season").alias("_last"))
+    return rows.join(last, "League").filter(F.col("Season") == F.col("_last")).drop("_last")
+
+
 def _read_state(spark, state_dir: str) -> DataFrame | None:
     try:
         df = spark.read.schema(ELO_SCHEMA).parquet(state_dir)
