@@ -58,3 +58,11 @@ def assert_same(spark_df, expected: pd.DataFrame, rel=1e-9, abs_tol=1e-9):
                     x = x.tz_localize("UTC") if x.tzinfo is None else x
                     y = y.tz_localize("UTC") if y.tzinfo is None else y
                 assert x == y, (c, ra, rb)
+
+
+def team_rank_lists(folder: str) -> dict:
+    """(League, Season, TeamID) -> sorted list of every OrdinalRank (repeats kept)."""
+    rows = duckdb.connect().sql(f"""
+        SELECT League, Season, TeamID, list(OrdinalRank ORDER BY OrdinalRank) AS r
+        FROM read_parquet('{folder}/rank_ordinals.parquet') GROUP BY ALL""").fetchall()
+    return {(a, b, c): list(d) for a, b, c, d in rows}
