@@ -68,15 +68,17 @@ def team_feature_table(games: DataFrame, seeds: DataFrame, conferences: DataFram
                        reject_duplicate_keys: bool = False) -> DataFrame:
     """Full feature table from current valid games and the side tables.
 
-    ``elo`` may be passed when the ratings are already materialised (they
-    are needed twice: directly and through conference strength).
+    The ratings are needed twice (directly and through conference strength),
+    so unless ``elo`` is passed they are computed once and checkpointed to
+    the session's checkpoint folder; they are one row per team and season,
+    small beside the games.
     """
     if reject_duplicate_keys:
         bad = membership_key_check(seeds, conferences).limit(1).collect()
         if bad:
             raise ValueError(f"duplicate seed or conference keys, e.g. {bad[0].asDict()}")
     if elo is None:
-        elo = elo_ratings(games)
+        elo = elo_ratings(games).checkpoint(eager=True)
     stats = team_season_stats(games)
     strength = conference_strength(elo, conferences)
     context = context_features(conferences, strength, late_form(games))

@@ -105,12 +105,17 @@ def submission_id_audit(sub: DataFrame, requests: DataFrame) -> DataFrame:
     per_id = (sub.groupBy("SubmissionID", "ID")
               .agg(F.count(F.lit(1)).alias("_n"), F.min("RowSeq").alias("_first"))
               .join(req, "ID", "left"))
-    w = Window.partitionBy("SubmissionID").orderBy("_first")
-    ordered = (per_id.filter(F.col("_reqpos").isNotNull())
-               .withColumn("_prev", F.lag("_reqpos").over(w))
+    # A file keeps request order iff ranking its requested IDs by first line and
+    # by request position gives the same rank to every ID.  Both rankings are
+    # global range-partitioned numberings in which a file's rows are contiguous
+    # and start at the same offset, so no file is ever gathered into one task.
+    present = per_id.filter(F.col("_reqpos").isNotNull()).select("SubmissionID", "ID", "_first", "_reqpos")
+    by_line = dense_positions(present, "SubmissionID", "_first", "ID", name="_r1").select("SubmissionID", "ID", "_r1")
+    by_request = dense_positions(present, "SubmissionID", "_reqpos", "ID", name="_r2").select("SubmissionID", "ID", "_r2")
+    ordered = (by_line.join(by_request, ["SubmissionID", "ID"])
                .groupBy("SubmissionID")
                .agg(F.count(F.lit(1)).alias("_present"),
-                    F.max(F.coalesce(F.col("_prev") > F.col("_reqpos"), F.lit(False))).alias("OutOfOrder")))
+                    F.max(F.col("_r1") != F.col("_r2")).alias("OutOfOrder")))
     id_stats = per_id.groupBy("SubmissionID").agg(
         F.count(F.lit(1)).alias("DistinctIDs"),
         F.count_if(F.col("_reqpos").isNull()).alias("ExtraIDs"),
@@ -185,17 +190,17 @@ def prediction_calibration_bins(sub: DataFrame, tourney: DataFrame, season: int
                  F.avg("Outcome").alias("WinRate")))
 
 
-def dense_positions(rows: DataFrame, order_col: str) -> DataFrame:
-    """Number rows 1..n by ``order_col`` without moving them into one task.
+def dense_positions(rows: DataFrame, *order_cols: str, name: str = "Position") -> DataFrame:
+    """Number rows 1..n in ``order_cols`` order without moving them into one task.
 
     Range partitioning sorts across tasks; per-partition counts give each
     partition's offset.
     """
     spark = rows.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (rows.repartitionByRange(n, order_col).sortWithinPartitions(order_col)
+    ranged = (rows.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
               .withColumn("_split", F.spark_partition_id()))
-    return number_rows(ranged, ["_split"]).drop("_split").withColumnRenamed("RowSeq", "Position")
+    return number_rows(ranged, ["_split"]).drop("_split").withColumnRenamed("RowSeq", name)
 
 
 class SubmissionMismatch(ValueError):

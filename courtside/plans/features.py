@@ -70,4 +70,4 @@ def membership_key_check(spark: SparkSession, folder: str) -> DataFrame:
 def team_feature_build(spark: SparkSession, folder: str) -> DataFrame:
     """Full per-team-season feature table with gap fills."""
     inp = Inputs(spark, folder)
-    return features.team_feature_table(inp.games, inp.seeds, inp.conferences, inp.ordinals)
+    return features.team_feature_table(inp.stored_games(), inp.seeds, inp.conferences, inp.ordinals)

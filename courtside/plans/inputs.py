@@ -39,6 +39,21 @@ class Inputs:
             self._cache["games"] = current_games(self.raw_games)
         return self._cache["games"]
 
+    def stored_games(self) -> DataFrame:
+        """Current valid games written once below the checkpoint root and read back.
+
+        Jobs that use the games several times (profile, late form, ratings)
+        then shuffle the feed once for the latest-row selection instead of
+        once per use, and read only the columns each use needs.
+        """
+        from courtside.session import fresh_folder
+
+        if "games#stored" not in self._cache:
+            path = fresh_folder(self.spark, "current-games")
+            self.games.write.parquet(path)
+            self._cache["games#stored"] = self.spark.read.parquet(path)
+        return self._cache["games#stored"]
+
     @property
     def tourney(self) -> DataFrame:
         return self.table("tourney_results")

@@ -82,7 +82,9 @@ def number_rows(df: DataFrame, split_cols: list[str]) -> DataFrame:
 
     ``monotonically_increasing_id`` orders rows inside a task; per-split row
     counts (one small row per split) give each split's offset through a
-    running sum.  Nothing but the per-split counts is brought together.
+    running sum.  Nothing but the per-split counts is brought together; the
+    offsets table has one row per split, so adaptive execution broadcasts it
+    when its measured size allows.
     """
     from pyspark.sql import Window
 
@@ -90,6 +92,6 @@ def number_rows(df: DataFrame, split_cols: list[str]) -> DataFrame:
     splits = tagged.groupBy(*split_cols).agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_lo"))
     w = Window.orderBy(*split_cols).rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(*split_cols, "_lo", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
-    return (tagged.join(F.broadcast(offsets), split_cols)
+    return (tagged.join(offsets, split_cols)
             .withColumn("RowSeq", F.col("_off") + (F.col("_mono") - F.col("_lo")) + 1)
             .drop("_mono", "_lo", "_off"))
