@@ -11,21 +11,33 @@ from courtside.sources.tables import read_file_rows, read_table
 class Inputs:
     """Lazily read tables of one folder; derived inputs are built once per object."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, tables: dict | None = None):
+        """``tables`` optionally supplies already-read tables by name (e.g. from CSV files)."""
         self.spark = spark
         self.folder = folder
         self._cache: dict = {}
+        self._given = dict(tables or {})
+
+    def has(self, name: str) -> bool:
+        return name in self._given if self._given else True
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.folder, name)
+            if self._given:
+                df = self._given[name]
+                self._cache[name] = df.drop("RowSeq") if "RowSeq" in df.columns else df
+            else:
+                self._cache[name] = read_table(self.spark, self.folder, name)
         return self._cache[name]
 
     def numbered(self, name: str) -> DataFrame:
         """A table with ``RowSeq``, its row position in stored order from 1."""
         key = f"{name}#numbered"
         if key not in self._cache:
-            self._cache[key] = read_file_rows(self.spark, self.folder, name)
+            if self._given:
+                self._cache[key] = self._given[name]
+            else:
+                self._cache[key] = read_file_rows(self.spark, self.folder, name)
         return self._cache[key]
 
     @property
@@ -67,8 +79,9 @@ class Inputs:
         return self.table("team_conferences")
 
     @property
-    def ordinals(self) -> DataFrame:
-        return self.table("rank_ordinals")
+    def ordinals(self) -> DataFrame | None:
+        """Published rankings, or None when the inputs have none."""
+        return self.table("rank_ordinals") if self.has("rank_ordinals") else None
 
     @property
     def calendar(self) -> DataFrame:
