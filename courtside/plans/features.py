@@ -67,7 +67,18 @@ def membership_key_check(spark: SparkSession, folder: str) -> DataFrame:
     return features.membership_key_check(inp.seeds, inp.conferences)
 
 
-def team_feature_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Full per-team-season feature table with gap fills."""
+def team_feature_build(spark: SparkSession, folder: str, output: str | None = None,
+                       reject_duplicate_keys: bool = False) -> DataFrame:
+    """Full per-team-season feature table with gap fills.
+
+    With ``output`` the table is written there (Parquet, partitioned by
+    League and Season) and returned as read back.  ``reject_duplicate_keys``
+    fails the build when a team-season has several seed or conference rows.
+    """
     inp = Inputs(spark, folder)
-    return features.team_feature_table(inp.stored_games(), inp.seeds, inp.conferences, inp.ordinals)
+    table = features.team_feature_table(inp.stored_games(), inp.seeds, inp.conferences, inp.ordinals,
+                                        reject_duplicate_keys=reject_duplicate_keys)
+    if output is None:
+        return table
+    table.write.mode("overwrite").partitionBy("League", "Season").parquet(output)
+    return spark.read.parquet(output).select(*table.columns)

@@ -198,3 +198,36 @@ def test_fingerprint_ignores_order_and_partitioning(spark):
     one = predictions.prediction_fingerprint(df.coalesce(1)).first()
     many = predictions.prediction_fingerprint(df.repartition(7).orderBy(F.rand(3))).first()
     assert one == many and one.Rows == 59
+
+
+def test_duplicate_keys_rejected_on_request(spark, odd):
+    from courtside.plans import features as jobs
+    with pytest.raises(ValueError, match="duplicate seed or conference keys"):
+        jobs.team_feature_build(spark, odd, reject_duplicate_keys=True)
+
+
+def test_missing_input_column_fails_by_name(spark, scratch):
+    from courtside.sources.tables import read_table
+    spark.createDataFrame([(1, "M")], "GameID long, League string").write.parquet(f"{scratch}/game_results.parquet")
+    with pytest.raises(ValueError, match="missing columns"):
+        read_table(spark, scratch, "game_results")
+
+
+def test_prediction_export_written_in_request_order(spark, sf01, scratch):
+    from courtside.plans import predictions as jobs
+    rows = jobs.prediction_csv_export(spark, sf01, output=f"{scratch}/export", single_file=True).toPandas()
+    import glob
+    import pandas as pd
+    files = glob.glob(f"{scratch}/export/*.csv")
+    assert len(files) == 1
+    written = pd.read_csv(files[0])
+    assert list(written.columns) == ["ID", "Pred"]
+    assert list(written.ID) == list(rows.sort_values("RowSeq").ID)
+
+
+def test_quarantine_rows_have_reasons(spark, odd):
+    from courtside.plans.inputs import Inputs
+    inp = Inputs(spark, odd)
+    q = predictions.quarantine_rows(inp.submissions, inp.requests).toPandas()
+    assert len(q) > 0 and q.Reason.notna().all()
+    assert set(q.Reason) <= {"unknown or malformed ID", "unusable prediction"}
