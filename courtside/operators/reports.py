@@ -306,3 +306,36 @@ def conference_standings(games: DataFrame, conferences: DataFrame) -> DataFrame:
     w = Window.partitionBy("League", "Season", "ConfAbbrev").orderBy(
         (F.col("ConfWins") - F.col("ConfLosses")).desc())
     return table.withColumn("Place", F.rank().over(w).cast("int"))
+
+
+def conference_split(games: DataFrame, conferences: DataFrame) -> DataFrame:
+    """Each listed team's record against its own conference and against everyone else.
+
+    A game is in-conference when the opponent has a row with the same
+    conference text in that league-season; a team listed in two conferences
+    gets one row per listing.
+    """
+    conf = conferences.select(*TEAM_KEY, "ConfAbbrev")
+    opp = (conferences.select("League", "Season", F.col("TeamID").alias("OppID"), "ConfAbbrev")
+           .distinct().withColumn("_same", F.lit(True)))
+    tg = team_games(games).select(*TEAM_KEY, "GameID", "OppID", "Won")
+    rows = (tg.join(conf, TEAM_KEY)
+            .join(opp, ["League", "Season", "OppID", "ConfAbbrev"], "left")
+            .select(*TEAM_KEY, "ConfAbbrev", "Won", F.coalesce(F.col("_same"), F.lit(False)).alias("InConf")))
+    return rows.groupBy("League", "Season", "TeamID", "ConfAbbrev").agg(
+        F.count_if(F.col("Won") & F.col("InConf")).alias("ConfWins"),
+        F.count_if(~F.col("Won") & F.col("InConf")).alias("ConfLosses"),
+        F.count_if(F.col("Won") & ~F.col("InConf")).alias("OtherWins"),
+        F.count_if(~F.col("Won") & ~F.col("InConf")).alias("OtherLosses"))
+
+
+def rating_volatility(game_log: DataFrame) -> DataFrame:
+    """Per team-season: games, first and last pre-game rating and the spread of pre-game ratings."""
+    sides = game_log.select("League", "Season", "DayNum", "GameID", F.inline(F.array(
+        F.struct(F.col("WTeamID").alias("TeamID"), F.col("EloW_before").alias("Before")),
+        F.struct(F.col("LTeamID").alias("TeamID"), F.col("EloL_before").alias("Before")))))
+    order = F.struct("DayNum", "GameID")
+    return sides.groupBy(*TEAM_KEY).agg(
+        F.count(F.lit(1)).alias("Games"), F.min_by("Before", order).alias("FirstElo"),
+        F.max_by("Before", order).alias("LastElo"),
+        F.coalesce(F.stddev_samp("Before"), F.lit(0.0)).alias("EloStd"))

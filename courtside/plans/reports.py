@@ -155,3 +155,14 @@ def elo_parameter_search(spark: SparkSession, folder: str) -> DataFrame:
     """Tournament log loss of ratings over a grid of k and home advantage."""
     inp = Inputs(spark, folder)
     return ratings.elo_parameter_search(inp.games, inp.tourney)
+
+
+def conference_nonconference_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Record against the own conference and against other teams per conference listing."""
+    inp = Inputs(spark, folder)
+    return reports.conference_split(inp.games, inp.conferences)
+
+
+def elo_rating_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    """Spread of each team's pre-game ratings within a season, from the rating log."""
+    return reports.rating_volatility(ratings.elo_game_log(Inputs(spark, folder).games))

@@ -279,3 +279,27 @@ SELECT League, Season, count(*) AS Teams,
        CASE WHEN stddev_pop(r1) > 0 AND stddev_pop(r2) > 0 THEN corr(r1, r2) END AS Spearman
 FROM ranked GROUP BY ALL HAVING count(*) >= 3
 """
+
+CONFERENCE_NONCONFERENCE_SPLIT = f"""
+WITH {CURRENT_GAMES_CTE}, {TEAM_GAMES_CTE},
+r AS (SELECT tg.League, tg.Season, tg.TeamID, c.ConfAbbrev, tg.Won,
+             EXISTS (SELECT 1 FROM team_conferences o WHERE o.League = tg.League AND o.Season = tg.Season
+                     AND o.TeamID = tg.OppID AND o.ConfAbbrev = c.ConfAbbrev) AS InConf
+      FROM tg JOIN team_conferences c ON c.League = tg.League AND c.Season = tg.Season AND c.TeamID = tg.TeamID)
+SELECT League, Season, TeamID, ConfAbbrev,
+       count(*) FILTER (WHERE Won AND InConf) AS ConfWins, count(*) FILTER (WHERE NOT Won AND InConf) AS ConfLosses,
+       count(*) FILTER (WHERE Won AND NOT InConf) AS OtherWins,
+       count(*) FILTER (WHERE NOT Won AND NOT InConf) AS OtherLosses
+FROM r GROUP BY ALL
+"""
+
+ELO_RATING_VOLATILITY = f"""
+WITH RECURSIVE {CURRENT_GAMES_CTE}, {elo_cte()},
+lg AS (SELECT g.League, g.Season, g.DayNum, g.GameID, g.WTeamID, g.LTeamID, x.EloW_before, x.EloL_before
+       FROM games g JOIN elo_log x USING (GameID)),
+s AS (SELECT League, Season, DayNum, GameID, WTeamID AS TeamID, EloW_before AS b FROM lg
+      UNION ALL SELECT League, Season, DayNum, GameID, LTeamID, EloL_before FROM lg)
+SELECT League, Season, TeamID, count(*) AS Games, arg_min(b, (DayNum, GameID)) AS FirstElo,
+       arg_max(b, (DayNum, GameID)) AS LastElo, coalesce(stddev_samp(b), 0) AS EloStd
+FROM s GROUP BY ALL
+"""
