@@ -8,6 +8,22 @@ from courtside.operators.games import current_games
 from courtside.sources.tables import read_file_rows, read_table
 
 
+# Tables this library wrote below the checkpoint root for a given input
+# folder state, shared by the jobs of one session (e.g. the stored feature
+# table that several matchup and model jobs read).
+_STORED: dict = {}
+
+
+def folder_state(folder: str) -> tuple:
+    """Names, sizes and modification times of a local folder's entries (empty if not local)."""
+    import os
+
+    try:
+        return tuple(sorted((e.name, e.stat().st_size, e.stat().st_mtime_ns) for e in os.scandir(folder)))
+    except OSError:
+        return ()
+
+
 class Inputs:
     """Lazily read tables of one folder; derived inputs are built once per object."""
 
@@ -18,6 +34,22 @@ class Inputs:
         self._cache: dict = {}
         self._given = dict(tables or {})
 
+    def stored(self, kind: str, build):
+        """A table written once per session and input-folder state by ``build(path)``, read back."""
+        from courtside.session import fresh_folder
+
+        state = folder_state(self.folder) if not self._given else None
+        key = (kind, self.folder, state, id(self.spark))
+        if state and key in _STORED:
+            return _STORED[key]
+        if kind not in self._cache:
+            path = fresh_folder(self.spark, kind)
+            build(path)
+            self._cache[kind] = self.spark.read.parquet(path)
+            if state:
+                _STORED[key] = self._cache[kind]
+        return self._cache[kind]
+
     def has(self, name: str) -> bool:
         return name in self._given if self._given else True
 
@@ -58,13 +90,7 @@ class Inputs:
         then shuffle the feed once for the latest-row selection instead of
         once per use, and read only the columns each use needs.
         """
-        from courtside.session import fresh_folder
-
-        if "games#stored" not in self._cache:
-            path = fresh_folder(self.spark, "current-games")
-            self.games.write.parquet(path)
-            self._cache["games#stored"] = self.spark.read.parquet(path)
-        return self._cache["games#stored"]
+        return self.stored("current-games", lambda path: self.games.write.parquet(path))
 
     @property
     def tourney(self) -> DataFrame:
