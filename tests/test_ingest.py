@@ -6,14 +6,10 @@ from courtside.operators import ingest as I
 from courtside.plans import features as feat
 from courtside.plans import features_sql
 from courtside.plans import ingest as jobs
+from courtside.plans import ingest_sql
 from oracle import assert_same, duck
 
-INGEST_SQL = """
-WITH latest AS (SELECT * FROM game_results
-                QUALIFY row_number() OVER (PARTITION BY GameID ORDER BY LoadedAt DESC) = 1)
-SELECT * FROM latest WHERE WScore IS NOT NULL AND LScore IS NOT NULL AND WScore > LScore
-  AND WTeamID <> LTeamID AND DayNum BETWEEN 0 AND 132
-"""
+INGEST_SQL = ingest_sql.GAME_RESULTS_INGEST
 
 
 def test_ingest_matches_sql(spark, odd):
