@@ -10,6 +10,7 @@ from courtside.operators.rankings import ranking_consensus
 from courtside.operators.ratings import elo_ratings
 from courtside.operators.seeds import seed_numbers
 from courtside.operators.team_stats import STATS_COLUMNS, team_season_stats
+from courtside.session import checkpoint_root
 
 TEAM_KEY = ["League", "Season", "TeamID"]
 CONTEXT_COLUMNS = ["Seed", "Elo", "Conf_Avg_Elo", "LateWinRate",
@@ -78,6 +79,7 @@ def team_feature_table(games: DataFrame, seeds: DataFrame, conferences: DataFram
         if bad:
             raise ValueError(f"duplicate seed or conference keys, e.g. {bad[0].asDict()}")
     if elo is None:
+        checkpoint_root(games.sparkSession)
         elo = elo_ratings(games).checkpoint(eager=True)
     stats = team_season_stats(games)
     strength = conference_strength(elo, conferences)

@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.functions import venue_adjustment
+from courtside.session import checkpoint_root
 
 ELO_SCHEMA = "League string, Season int, TeamID bigint, Elo double"
 GAME_LOG_SCHEMA = ("GameID bigint, League string, Season int, DayNum int, WTeamID bigint, "
@@ -241,6 +242,7 @@ def elo_ratings_resumable(games: DataFrame, state_dir: str, k: float = 20.0,
     after that season, as a stopped job would.
     """
     spark = games.sparkSession
+    checkpoint_root(spark)
     stored = _read_state(spark, state_dir)
     todo = games
     state = None
