@@ -78,8 +78,14 @@ def ingest_games(raw: DataFrame, n_buckets: int = DEFAULT_BUCKETS) -> IngestResu
 
 
 def write_current_table(raw: DataFrame, path: str, n_buckets: int = DEFAULT_BUCKETS) -> None:
-    """Write the current-row table of ``raw`` to ``path``, partitioned by bucket."""
-    current_rows(raw, n_buckets).write.mode("overwrite").partitionBy("Bucket").parquet(path)
+    """Write the current-row table of ``raw`` to ``path``, partitioned by bucket.
+
+    Rows are shuffled by bucket before the write so each bucket is written
+    by one task (one file per bucket, not one per task and bucket).  Choose
+    ``n_buckets`` so that a bucket holds a few hundred MB.
+    """
+    (current_rows(raw, n_buckets).repartition("Bucket")
+     .write.mode("overwrite").partitionBy("Bucket").parquet(path))
 
 
 def read_current_table(spark: SparkSession, path: str) -> DataFrame:
@@ -101,7 +107,7 @@ def merge_into_current_table(spark: SparkSession, batch: DataFrame, path: str,
     touched = incoming.select("Bucket").distinct()
     stored = read_current_table(spark, path).join(touched, "Bucket", "left_semi")
     merged = current_rows(stored.select(*GAME_COLUMNS).unionByName(incoming.select(*GAME_COLUMNS)), n_buckets)
-    merged.write.mode("overwrite").partitionBy("Bucket").parquet(staged_path)
+    merged.repartition("Bucket").write.mode("overwrite").partitionBy("Bucket").parquet(staged_path)
     (read_current_table(spark, staged_path).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("Bucket").parquet(path))
     return touched
