@@ -253,7 +253,7 @@ def elo_ratings_resumable(games: DataFrame, state_dir: str, k: float = 20.0,
                 .filter(F.col("_done").isNull() | (F.col("Season") > F.col("_done"))).drop("_done"))
     if stop_after_season is not None:
         todo = todo.filter(F.col("Season") <= stop_after_season)
-    fresh = elo_ratings(todo, k, home_adv, init, carry, state=state)
+    fresh = elo_ratings(todo, k, home_adv, init, carry, state=state).repartition("League", "Season")
     (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("League", "Season").parquet(state_dir))
     return _read_state(spark, state_dir)

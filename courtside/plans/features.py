@@ -80,5 +80,5 @@ def team_feature_build(spark: SparkSession, folder: str, output: str | None = No
                                         reject_duplicate_keys=reject_duplicate_keys)
     if output is None:
         return table
-    table.write.mode("overwrite").partitionBy("League", "Season").parquet(output)
+    table.repartition("League", "Season").write.mode("overwrite").partitionBy("League", "Season").parquet(output)
     return spark.read.parquet(output).select(*table.columns)

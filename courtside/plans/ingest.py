@@ -97,10 +97,10 @@ def feature_table_incremental_refresh(spark: SparkSession, folder: str,
     # Initial build from the rows before the cutoff.
     I.write_current_table(raw.filter(_before(cutoff)), cur_path)
     games0 = I.clean_games(I.read_current_table(spark, cur_path))
-    ratings.elo_ratings(games0).write.partitionBy("League", "Season").parquet(elo_path)
+    ratings.elo_ratings(games0).repartition("League", "Season").write.partitionBy("League", "Season").parquet(elo_path)
     elo0 = spark.read.parquet(elo_path)
     (_features_for(games0, inp.seeds, inp.conferences, inp.ordinals, elo0, None)
-     .write.partitionBy("League", "Season").parquet(feat_path))
+     .repartition("League", "Season").write.partitionBy("League", "Season").parquet(feat_path))
 
     # The batch: find the league-seasons it touches (new and replaced versions).
     batch = raw.filter(~_before(cutoff))
@@ -115,7 +115,7 @@ def feature_table_incremental_refresh(spark: SparkSession, folder: str,
     # Ratings: resume each touched league from its stored state before the first touched season.
     state = ratings.last_stored_season(spark.read.parquet(elo_path), before=first).checkpoint(eager=True)
     later = games.join(first, "League").filter(F.col("Season") >= F.col("FirstSeason")).drop("FirstSeason")
-    (ratings.elo_ratings(later, state=state).write.mode("overwrite")
+    (ratings.elo_ratings(later, state=state).repartition("League", "Season").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("League", "Season").parquet(elo_path))
 
     # Features of every league-season from the first touched season on, per touched league.
@@ -123,6 +123,6 @@ def feature_table_incremental_refresh(spark: SparkSession, folder: str,
              .filter(F.col("Season") >= F.col("FirstSeason")).drop("FirstSeason")).checkpoint(eager=True)
     elo = spark.read.parquet(elo_path)
     (_features_for(games, inp.seeds, inp.conferences, inp.ordinals, elo, scope)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .repartition("League", "Season").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("League", "Season").parquet(feat_path))
     return spark.read.parquet(feat_path).select(*REFRESH_COLUMNS)
