@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtside.llm import exact_dedup, packing, quality_rules
+from courtside.llm import exact_dedup, packing, quality_rules, similarity_join, suffix_dedup
 from courtside.session import fresh_folder
 
 
@@ -24,6 +24,16 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return exact_dedup.drop_duplicates(docs)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each group of similar texts."""
+    return similarity_join.drop_near_duplicates(docs)
+
+
+def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents without the passages that an earlier one already has."""
+    return suffix_dedup.without_repeats(docs)
+
+
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Where each document lies in the training sequences."""
     return packing.pack(packing.byte_tokens(docs))
@@ -32,6 +42,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 STAGES = [
     ("quality rules", keep_clean),
     ("exact duplicates", drop_copies),
+    ("near duplicates", drop_near_copies),
+    ("repeated passages", cut_repeats),
     ("packing", pack_sequences),
 ]
 

@@ -23,15 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.llm.components import connected_components
-from courtside.llm.text import (blocks, mix, range_hashes, read_documents, shuffle_partitions, utf8_buffer,
-                                word_bounds)
+from courtside.llm.text import (blocks, mix, range_hashes, read_documents, shuffle_partitions, texts_of,
+                                utf8_buffer, word_bounds)
 from courtside.session import fresh_folder
 
 WORDS = 5
 #: Two sets link when 100 * intersection >= SIMILARITY * union.
 SIMILARITY = 75
-#: Ids that a join may broadcast; more go through a shuffle.
-BROADCAST_IDS = 1_000_000
 #: Documents of a group that one task compares with each other.
 TILE = 2048
 _BINS = 64
@@ -212,9 +210,8 @@ def _result(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 def similar_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of the pairs (``a``, ``b``) whose texts are similar, by their whole shingle sets."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    texts = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    texts = texts_of(docs.select("doc_id", "text"), ids, ["doc_id"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

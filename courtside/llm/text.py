@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 #: Characters that separate words: space and the controls tab to carriage return.
 SPACE_CHARS = " \t\n\x0b\x0c\r"
 BLOCK_BYTES = 2 << 20
+#: Ids that a join may broadcast.
+BROADCAST_IDS = 1_000_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -103,6 +105,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def hash_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums and inverse powers: ``mix((sums[end] - sums[start]) * inverse[start])`` is a range's hash."""
+    up, down = powers(len(data) + 1)
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * up[:len(data)], out=total[1:])
+    return total, down
+
+
 def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
     """A 64-bit hash of each byte range; equal bytes give equal hashes wherever they lie."""
     up, down = powers(len(data) + 1)
@@ -116,9 +126,13 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return _LOWER[data]
 
 
-def send_to_partition(df: DataFrame, column: str, partitions: int) -> DataFrame:
-    """Deal rows out by a column that already holds partition numbers from 0."""
-    return df.repartitionById(partitions, F.col(column))
+def texts_of(docs: DataFrame, ids: DataFrame, columns: list[str], how: str = "left_semi") -> DataFrame:
+    """Rows of ``docs`` whose ``columns`` occur in ``ids`` (or do not, with ``left_anti``).
+
+    Up to ``BROADCAST_IDS`` ids are broadcast, so the texts stay where they are; more go through a shuffle.
+    """
+    ids = ids.distinct()
+    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, columns, how)
 
 
 def distinct_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray
