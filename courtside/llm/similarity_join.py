@@ -214,7 +214,7 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     texts = texts_of(docs.select("doc_id", "text"), ids, ["doc_id"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in blocks(batches, 1 << 20):
             sets = [shingle_sets(*utf8_buffer(batch.column(c))) for c in ("text", "other")]
             linked = []
             for i in range(batch.num_rows):
