@@ -6,10 +6,10 @@ completely.  A document's signatures are therefore the contents of its parts, on
 subset of the parts at a time, with the number of parts set by its size band; a
 document also signs for the next larger band, so similar sizes always meet.
 
-Sets that share a signature are candidates.  Each is compared with the smallest
-id of its group; only documents of a group that are still in different
-components afterwards are compared among themselves, behind an exact bound from
-small histograms.  No step emits all pairs of a group.
+Sets that share a signature are candidates.  Each document is compared with one
+of them first, the smallest id; only candidates that are still in different
+components afterwards are compared too, behind an exact bound from small
+histograms where a signature has many.  No step emits all pairs of a group.
 """
 
 from __future__ import annotations
@@ -283,10 +283,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     found = spark.read.schema(schema).parquet(f"{root}/found")
     kind = lambda name: found.filter(F.col("kind") == name)
     same = kind("same").select("a", "b")
-    similar_pairs(kind("pair").select("a", "b").distinct(), docs).write.parquet(f"{root}/links")
+    pairs = kind("pair").select("a", "b").distinct()
+    nearest = pairs.groupBy("a").agg(F.min("b").alias("b"))
+    similar_pairs(nearest, docs).write.parquet(f"{root}/links")
     links = spark.read.parquet(f"{root}/links").union(same)
     components = connected_components(links)
-    _unsettled_pairs(kind("group"), kind("doc"), components).write.parquet(f"{root}/open")
+    end = lambda name: components.select(F.col("node").alias(name), F.col("component").alias(f"of_{name}"))
+    apart = (pairs.join(nearest, ["a", "b"], "left_anti").join(end("a"), "a", "left").join(end("b"), "b", "left")
+             .filter(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b"))
+    _unsettled_pairs(kind("group"), kind("doc"), components).union(apart).distinct().write.parquet(f"{root}/open")
     more = spark.read.parquet(f"{root}/open")
     if not more.isEmpty():
         similar_pairs(more, docs).write.parquet(f"{root}/more")
