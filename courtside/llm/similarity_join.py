@@ -6,10 +6,10 @@ completely.  A document's signatures are therefore the contents of its parts, on
 subset of the parts at a time, with the number of parts set by its size band; a
 document also signs for the next larger band, so similar sizes always meet.
 
-Sets that share a signature are candidates.  Each document is compared with one
-of them first, the smallest id; only candidates that are still in different
-components afterwards are compared too, behind an exact bound from small
-histograms where a signature has many.  No step emits all pairs of a group.
+Sets that share a signature are candidates, unless small histograms prove that
+they differ too much.  Each document is compared with one candidate first, the
+smallest id; only candidates that are still in different components afterwards
+are compared too.  No step emits all pairs of a group.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ WORDS = 5
 SIMILARITY = 75
 #: Documents of a group that one task compares with each other.
 TILE = 2048
-_BINS = 64
+_BINS = 128
 _WORD_PLACES = mix(np.arange(1, WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -137,7 +137,7 @@ def _candidates(docs: DataFrame, path: str) -> None:
             values, offsets = shingle_sets(*utf8_buffer(block.column("text")))
             sizes = np.diff(offsets)
             place = np.repeat(np.arange(len(ids)) * _BINS, sizes) + (values & np.uint64(_BINS - 1)).astype(np.int64)
-            bins = np.minimum(np.bincount(place, minlength=len(ids) * _BINS), 65535).astype("<u2").reshape(-1, _BINS)
+            bins = np.minimum(np.bincount(place, minlength=len(ids) * _BINS), 255).astype(np.uint8).reshape(-1, _BINS)
             signing = np.zeros(len(ids), bool)
             same = []
             for i, doc_id in enumerate(ids):
@@ -208,6 +208,24 @@ def _result(batch: pa.RecordBatch) -> pa.RecordBatch:
     return batch.select(["kind", "a", "b", "data"])
 
 
+def _histograms(column) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, _BINS).astype(np.int16)
+
+
+def _possible_pairs(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Pairs that sizes and histograms do not rule out: sets differ at least as much as their histograms."""
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            most = (batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()) * (100 - SIMILARITY) // (100 + SIMILARITY)
+            apart = np.abs(_histograms(batch.column("data_a")) - _histograms(batch.column("data_b"))).sum(1)
+            yield batch.select(["a", "b"]).filter(pa.array(apart <= most))
+
+    for end in ("a", "b"):
+        side = rows.select(F.col("a").alias(end), F.col("b").alias(f"size_{end}"), F.col("data").alias(f"data_{end}"))
+        pairs = pairs.join(side, end)
+    return pairs.select("a", "b", "size_a", "size_b", "data_a", "data_b").mapInArrow(bound, "a long, b long").distinct()
+
+
 def similar_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of the pairs (``a``, ``b``) whose texts are similar, by their whole shingle sets."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
@@ -254,7 +272,7 @@ def _unsettled_pairs(groups: DataFrame, docs: DataFrame, components: DataFrame)
 
     def compare(table: pa.Table) -> pa.Table:
         ids, component, size = (table.column(c).to_numpy() for c in ("doc_id", "component", "size"))
-        bins = np.frombuffer(b"".join(table.column("data").to_pylist()), "<u2").reshape(-1, _BINS).astype(np.int32)
+        bins = _histograms(table.column("data"))
         out = []
         for i in range(len(ids) - 1):
             rest = slice(i + 1, None)
@@ -283,7 +301,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     found = spark.read.schema(schema).parquet(f"{root}/found")
     kind = lambda name: found.filter(F.col("kind") == name)
     same = kind("same").select("a", "b")
-    pairs = kind("pair").select("a", "b").distinct()
+    _possible_pairs(kind("pair").select("a", "b").distinct(), kind("doc")).write.parquet(f"{root}/pairs")
+    pairs = spark.read.parquet(f"{root}/pairs")
     nearest = pairs.groupBy("a").agg(F.min("b").alias("b"))
     similar_pairs(nearest, docs).write.parquet(f"{root}/links")
     links = spark.read.parquet(f"{root}/links").union(same)
