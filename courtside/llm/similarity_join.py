@@ -32,7 +32,8 @@ WORDS = 5
 SIMILARITY = 75
 #: Documents of a group that one task compares with each other.
 TILE = 2048
-_BINS = 128
+#: Bins of the small and the fine histogram of a shingle set.
+_BINS, _FINE = 128, 1024
 _WORD_PLACES = mix(np.arange(1, WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -136,8 +137,10 @@ def _candidates(docs: DataFrame, path: str) -> None:
             ids = block.column("doc_id").to_pylist()
             values, offsets = shingle_sets(*utf8_buffer(block.column("text")))
             sizes = np.diff(offsets)
-            place = np.repeat(np.arange(len(ids)) * _BINS, sizes) + (values & np.uint64(_BINS - 1)).astype(np.int64)
-            bins = np.minimum(np.bincount(place, minlength=len(ids) * _BINS), 255).astype(np.uint8).reshape(-1, _BINS)
+            place = np.repeat(np.arange(len(ids)) * _FINE, sizes) + (values & np.uint64(_FINE - 1)).astype(np.int64)
+            fine = np.bincount(place, minlength=len(ids) * _FINE).reshape(-1, _FINE)
+            bins = np.minimum(fine.reshape(-1, _BINS, _FINE // _BINS).sum(2), 255).astype(np.uint8)
+            fine = np.minimum(fine, 255).astype(np.uint8)
             signing = np.zeros(len(ids), bool)
             same = []
             for i, doc_id in enumerate(ids):
@@ -150,7 +153,8 @@ def _candidates(docs: DataFrame, path: str) -> None:
                         signing[i] = True
             if len(known) > 500_000:
                 known = {}
-            yield _rows("doc", ids, sizes.tolist(), [b.tobytes() for b in bins], [i % partitions for i in range(len(ids))])
+            yield _rows("doc", ids, sizes.tolist(), [b.tobytes() for b in bins], [i % partitions for i in range(len(ids))],
+                        [b.tobytes() for b in fine])
             if same:
                 yield _rows("same", *zip(*same), [None] * len(same), [i % partitions for i in range(len(same))])
             marks, owner = signatures(values, offsets)
@@ -187,33 +191,34 @@ def _candidates(docs: DataFrame, path: str) -> None:
         least = np.repeat(ids[starts], sizes)
         pairs = np.unique(np.column_stack([ids, least])[ids != least], axis=0)
         yield pa.record_batch([pa.array(["pair"] * len(pairs)), pa.array(pairs[:, 0]), pa.array(pairs[:, 1]),
-                               pa.nulls(len(pairs), pa.binary())], ["kind", "a", "b", "data"])
+                               *[pa.nulls(len(pairs), pa.binary())] * 2], ["kind", "a", "b", "data", "fine"])
         groups = {np.unique(ids[s:s + n]).tobytes() for s, n in zip(starts[sizes > 2].tolist(), sizes[sizes > 2].tolist())}
         groups = [g for g in groups if len(g) > 16]
         yield pa.record_batch([pa.array(["group"] * len(groups), pa.string()), pa.nulls(len(groups), pa.int64()),
-                               pa.nulls(len(groups), pa.int64()), pa.array(groups, pa.binary())],
-                              ["kind", "a", "b", "data"])
+                               pa.nulls(len(groups), pa.int64()), pa.array(groups, pa.binary()),
+                               pa.nulls(len(groups), pa.binary())], ["kind", "a", "b", "data", "fine"])
 
-    (docs.select("doc_id", "text").mapInArrow(sign, "kind string, a long, b long, data binary, part int")
+    (docs.select("doc_id", "text").mapInArrow(sign, "kind string, a long, b long, data binary, fine binary, part int")
      .repartitionById(partitions, F.col("part"))
-     .mapInArrow(meet, "kind string, a long, b long, data binary").write.partitionBy("kind").parquet(path))
+     .mapInArrow(meet, "kind string, a long, b long, data binary, fine binary").write.partitionBy("kind").parquet(path))
 
 
-def _rows(kind: str, a, b, data, part) -> pa.RecordBatch:
+def _rows(kind: str, a, b, data, part, fine=None) -> pa.RecordBatch:
     return pa.record_batch([pa.array([kind] * len(part), pa.string()), pa.array(a, pa.int64()), pa.array(b, pa.int64()),
-                            pa.array(data, pa.binary()), pa.array(part, pa.int32())], ["kind", "a", "b", "data", "part"])
+                            pa.array(data, pa.binary()), pa.array(fine or [None] * len(part), pa.binary()),
+                            pa.array(part, pa.int32())], ["kind", "a", "b", "data", "fine", "part"])
 
 
 def _result(batch: pa.RecordBatch) -> pa.RecordBatch:
-    return batch.select(["kind", "a", "b", "data"])
+    return batch.select(["kind", "a", "b", "data", "fine"])
 
 
-def _histograms(column) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, _BINS).astype(np.int16)
+def _histograms(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1).astype(np.int16)
 
 
-def _possible_pairs(pairs: DataFrame, rows: DataFrame) -> DataFrame:
-    """Pairs that sizes and histograms do not rule out: sets differ at least as much as their histograms."""
+def _possible_pairs(pairs: DataFrame, rows: DataFrame, histogram: str) -> DataFrame:
+    """Pairs that sizes and histograms (``data`` or ``fine``) do not rule out: sets differ at least as much as their histograms."""
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             most = (batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()) * (100 - SIMILARITY) // (100 + SIMILARITY)
@@ -221,7 +226,7 @@ def _possible_pairs(pairs: DataFrame, rows: DataFrame) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(apart <= most))
 
     for end in ("a", "b"):
-        side = rows.select(F.col("a").alias(end), F.col("b").alias(f"size_{end}"), F.col("data").alias(f"data_{end}"))
+        side = rows.select(F.col("a").alias(end), F.col("b").alias(f"size_{end}"), F.col(histogram).alias(f"data_{end}"))
         pairs = pairs.join(side, end)
     return pairs.select("a", "b", "size_a", "size_b", "data_a", "data_b").mapInArrow(bound, "a long, b long").distinct()
 
@@ -297,11 +302,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     root = fresh_folder(spark, "similar")
     _candidates(docs, f"{root}/found")
-    schema = "a long, b long, data binary, kind string"
+    schema = "a long, b long, data binary, fine binary, kind string"
     found = spark.read.schema(schema).parquet(f"{root}/found")
     kind = lambda name: found.filter(F.col("kind") == name)
     same = kind("same").select("a", "b")
-    _possible_pairs(kind("pair").select("a", "b").distinct(), kind("doc")).write.parquet(f"{root}/pairs")
+    _possible_pairs(kind("pair").select("a", "b").distinct(), kind("doc"), "data").write.parquet(f"{root}/pairs")
     pairs = spark.read.parquet(f"{root}/pairs")
     nearest = pairs.groupBy("a").agg(F.min("b").alias("b"))
     similar_pairs(nearest, docs).write.parquet(f"{root}/links")
@@ -310,7 +315,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     end = lambda name: components.select(F.col("node").alias(name), F.col("component").alias(f"of_{name}"))
     apart = (pairs.join(nearest, ["a", "b"], "left_anti").join(end("a"), "a", "left").join(end("b"), "b", "left")
              .filter(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b"))
-    _unsettled_pairs(kind("group"), kind("doc"), components).union(apart).distinct().write.parquet(f"{root}/open")
+    apart = _unsettled_pairs(kind("group"), kind("doc"), components).union(apart).distinct()
+    _possible_pairs(apart, kind("doc"), "fine").write.parquet(f"{root}/open")
     more = spark.read.parquet(f"{root}/open")
     if not more.isEmpty():
         similar_pairs(more, docs).write.parquet(f"{root}/more")
