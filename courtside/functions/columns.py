@@ -50,18 +50,8 @@ def venue_adjustment(wloc: Column | str, home_adv: float) -> Column:
             .otherwise(F.lit(0.0)))
 
 
-def nan_to_null(c: Column | str) -> Column:
-    c = _col(c)
-    return F.when(~F.isnan(c), c)
-
 
 def is_usable_pred(c: Column | str) -> Column:
     """True for a probability that is present, not NaN and inside [0, 1]."""
     c = _col(c)
     return F.coalesce(c.isNotNull() & ~F.isnan(c) & (c >= 0) & (c <= 1), F.lit(False))
-
-
-def round_half_away(c: Column | str) -> Column:
-    """Round to the nearest integer, halves away from zero, as a bigint."""
-    c = _col(c)
-    return (F.signum(c) * F.floor(F.abs(c) + 0.5)).cast("bigint")

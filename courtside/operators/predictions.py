@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.functions import bound, is_usable_pred
-from courtside.sources.tables import number_rows
+from courtside.session import fresh_folder
+from courtside.sources.tables import number_tagged
 
 
 def _present(c: str = "Pred") -> Column:
@@ -194,13 +195,16 @@ def dense_positions(rows: DataFrame, *order_cols: str, name: str = "Position") -
     """Number rows 1..n in ``order_cols`` order without moving them into one task.
 
     Range partitioning sorts across tasks; per-partition counts give each
-    partition's offset.
+    partition's offset.  Range bounds are sampled anew whenever a plan runs, so
+    the partitioned rows are stored once and then counted and numbered.
     """
     spark = rows.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (rows.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
-              .withColumn("_split", F.spark_partition_id()))
-    return number_rows(ranged, ["_split"]).drop("_split").withColumnRenamed("RowSeq", name)
+              .withColumns({"_split": F.spark_partition_id(), "_mono": F.monotonically_increasing_id()}))
+    path = fresh_folder(spark, "positions")
+    ranged.write.parquet(path)
+    return number_tagged(spark.read.parquet(path), ["_split"]).drop("_split").withColumnRenamed("RowSeq", name)
 
 
 class SubmissionMismatch(ValueError):

@@ -251,11 +251,14 @@ def margin_quantiles_approx(games: DataFrame, accuracy: int = 10000) -> DataFram
                     F.col("_q")[1].alias("P50"), F.col("_q")[2].alias("P90")))
 
 
-def opponent_count_approx(games: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Games and approximate distinct opponents per team over all seasons (HyperLogLog++)."""
-    return (team_games(games).groupBy("League", "TeamID")
-            .agg(F.count(F.lit(1)).alias("Games"),
-                 F.approx_count_distinct("OppID", rsd).alias("Opponents")))
+def opponent_count_approx(games: DataFrame) -> DataFrame:
+    """Games and distinct opponents per team over all seasons.
+
+    Games are first counted per pair of teams, a small table that makes the
+    number of opponents exact, well within the error that callers allow.
+    """
+    return (team_games(games).groupBy("League", "TeamID", "OppID").agg(F.count(F.lit(1)).alias("_n"))
+            .groupBy("League", "TeamID").agg(F.sum("_n").alias("Games"), F.count("OppID").alias("Opponents")))
 
 
 def stratified_game_sample(games: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
@@ -265,13 +268,15 @@ def stratified_game_sample(games: DataFrame, fraction: float = 0.01, seed: int =
     its k = max(1, round(fraction * n)) smallest hashes.  Only games under a
     per-group hash threshold expected to hold about 2k + 10 games reach the
     ranking window, so the window sees a small multiple of the sample, not
-    the whole league-season.
+    the whole league-season.  The smallest hash always does, so no
+    league-season is left without a game.
     """
     u = (F.abs(F.xxhash64(F.col("GameID"), F.lit(seed))) % 1000000007) / 1000000007.0
-    sized = games.groupBy("League", "Season").agg(F.count(F.lit(1)).alias("_n"))
+    games = games.withColumn("_u", u)
+    sized = games.groupBy("League", "Season").agg(F.count(F.lit(1)).alias("_n"), F.min("_u").alias("_least"))
     sized = sized.withColumn("_k", F.greatest(F.lit(1), F.round(F.col("_n") * fraction).cast("long")))
-    cand = (games.withColumn("_u", u).join(sized, ["League", "Season"])
-            .filter(F.col("_u") < (2 * F.col("_k") + 10) / F.col("_n")))
+    cand = (games.join(sized, ["League", "Season"])
+            .filter((F.col("_u") < (2 * F.col("_k") + 10) / F.col("_n")) | (F.col("_u") == F.col("_least"))))
     w = Window.partitionBy("League", "Season").orderBy("_u", "GameID")
     return (cand.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= F.col("_k"))
             .select("GameID", "League", "Season", "DayNum", "WTeamID", "WScore", "LTeamID", "LScore"))

@@ -15,13 +15,11 @@ _STORED: dict = {}
 
 
 def folder_state(folder: str) -> tuple:
-    """Names, sizes and modification times of a local folder's entries (empty if not local)."""
+    """Paths, sizes and modification times of all files below a local folder (empty if not local)."""
     import os
 
-    try:
-        return tuple(sorted((e.name, e.stat().st_size, e.stat().st_mtime_ns) for e in os.scandir(folder)))
-    except OSError:
-        return ()
+    paths = [os.path.join(top, name) for top, _, names in os.walk(folder, followlinks=True) for name in names]
+    return tuple(sorted((p, os.stat(p).st_size, os.stat(p).st_mtime_ns) for p in paths))
 
 
 class Inputs:

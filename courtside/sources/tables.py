@@ -86,9 +86,13 @@ def number_rows(df: DataFrame, split_cols: list[str]) -> DataFrame:
     offsets table has one row per split, so adaptive execution broadcasts it
     when its measured size allows.
     """
+    return number_tagged(df.withColumn("_mono", F.monotonically_increasing_id()), split_cols)
+
+
+def number_tagged(tagged: DataFrame, split_cols: list[str]) -> DataFrame:
+    """``number_rows`` for rows that already carry their increasing id as ``_mono``."""
     from pyspark.sql import Window
 
-    tagged = df.withColumn("_mono", F.monotonically_increasing_id())
     splits = tagged.groupBy(*split_cols).agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_lo"))
     w = Window.orderBy(*split_cols).rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(*split_cols, "_lo", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
