@@ -26,6 +26,7 @@ ROWS_PER_LANGUAGE = 1500
 #: TF-IDF weights are shares of a text's n-grams; this brings them to a size that suits the penalties.
 SCALE = 100.0
 UNKNOWN = "und"
+SHARES = 64
 _PARTS = 64
 _LETTER = re.compile(r"[^\W\d_]")
 
@@ -153,9 +154,11 @@ def train(docs: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> Langua
     frequency, total = document_frequencies(docs)
     idf = np.log((1 + total) / (1 + frequency)) + 1
     chance = F.xxhash64("doc_id")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(chance, "doc_id"))
-    chosen = (docs.select("doc_id", "lang").filter("doc_id is not null").withColumn("place", place)
-              .filter(F.col("place") <= rows_per_language).select("doc_id").distinct())
+    chosen = docs.select("doc_id", "lang").filter("doc_id is not null").withColumn("share", F.pmod(chance, F.lit(SHARES)))
+    for keys in (["lang", "share"], ["lang"]):  # a language is cut down in shares first, as one may fill the corpus
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(chance, "doc_id"))
+        chosen = chosen.withColumn("place", place).filter(F.col("place") <= rows_per_language).drop("place")
+    chosen = chosen.select("doc_id").distinct()
     sample = sorted(docs.join(F.broadcast(chosen), "doc_id", "left_semi").collect(), key=lambda r: (r.doc_id, r.lang, r.text))
     languages = sorted({r.lang for r in sample})
     if not languages:
