@@ -50,7 +50,6 @@ def venue_adjustment(wloc: Column | str, home_adv: float) -> Column:
             .otherwise(F.lit(0.0)))
 
 
-
 def is_usable_pred(c: Column | str) -> Column:
     """True for a probability that is present, not NaN and inside [0, 1]."""
     c = _col(c)
