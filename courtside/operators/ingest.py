@@ -1,15 +1,13 @@
 """Ingesting the game feed into a clean games table, and merging new rows into it.
 
 The stored form is the *current-row table*: each GameID's latest row (valid
-or not) with a ``Reason`` column that is null for valid games, partitioned
-by a hash bucket of GameID.  The clean table is its valid rows.  Keeping the
-invalid latest rows (as tombstones) makes a merge order-independent and
-idempotent: merging is "latest LoadedAt wins", whatever arrives when and
-however often.
-
-A merge touches only the buckets its rows hash to: those buckets are read
-(partition pruning), merged with the new rows, staged, and swapped in with
-dynamic partition overwrite; all other buckets stay as stored.
+or not) with a ``Reason`` column that is null for valid games, partitioned by
+League and Season.  The clean table is its valid rows.  Keeping the invalid
+latest rows makes a merge order-independent and idempotent: merging is "latest
+LoadedAt wins", whatever arrives when and however often.
+
+A merge reads and rewrites only the league-seasons of its rows and of the stored
+versions of their games; all other partitions keep their files.
 """
 
 from __future__ import annotations
@@ -19,24 +17,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.operators.games import invalid_reason, latest_rows
-from pyspark.sql.types import StructType
-
-from courtside.sources.tables import GAME_COLUMNS, TABLE_SCHEMAS
-from courtside.session import fresh_folder
-
-DEFAULT_BUCKETS = 16
+from courtside.operators.games import invalid_reason, is_valid_game, latest_rows
+from courtside.operators.tables import in_partitions, read_partitions, replace_partitions
+from courtside.sources.tables import GAME_COLUMNS
 
+PARTITIONS = ["League", "Season"]
 
-def bucket_of(n_buckets: int):
-    return F.pmod(F.xxhash64("GameID"), F.lit(n_buckets)).cast("int")
 
-
-def current_rows(raw: DataFrame, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Latest row per GameID with its validity ``Reason`` and storage ``Bucket``."""
-    return (latest_rows(raw.select(*GAME_COLUMNS))
-            .withColumn("Reason", invalid_reason(check_days=True))
-            .withColumn("Bucket", bucket_of(n_buckets)))
+def current_rows(raw: DataFrame) -> DataFrame:
+    """Latest row per GameID with its validity ``Reason``."""
+    return latest_rows(raw.select(*GAME_COLUMNS)).withColumn("Reason", invalid_reason(check_days=True))
 
 
 def clean_games(current: DataFrame) -> DataFrame:
@@ -44,6 +34,11 @@ def clean_games(current: DataFrame) -> DataFrame:
     return current.filter(F.col("Reason").isNull()).select(*GAME_COLUMNS)
 
 
+def rated_games(current: DataFrame) -> DataFrame:
+    """Valid current games of any day: the rule that ratings and features go by."""
+    return current.filter(is_valid_game()).select(*GAME_COLUMNS)
+
+
 def quarantined(current: DataFrame) -> DataFrame:
     """Invalid current rows with the reason they were rejected."""
     return current.filter(F.col("Reason").isNotNull()).select(*GAME_COLUMNS, "Reason")
@@ -71,43 +66,36 @@ class IngestResult:
     counts: DataFrame
 
 
-def ingest_games(raw: DataFrame, n_buckets: int = DEFAULT_BUCKETS) -> IngestResult:
+def ingest_games(raw: DataFrame) -> IngestResult:
     """Clean current games, quarantined invalid latest rows, and feed counts (all lazy)."""
-    cur = current_rows(raw, n_buckets)
+    cur = current_rows(raw)
     return IngestResult(clean_games(cur), quarantined(cur), feed_counts(raw))
 
 
-def write_current_table(raw: DataFrame, path: str, n_buckets: int = DEFAULT_BUCKETS) -> None:
-    """Write the current-row table of ``raw`` to ``path``, partitioned by bucket.
-
-    Rows are shuffled by bucket before the write so each bucket is written
-    by one task (one file per bucket, not one per task and bucket).  Choose
-    ``n_buckets`` so that a bucket holds a few hundred MB.
-    """
-    (current_rows(raw, n_buckets).repartition("Bucket")
-     .write.mode("overwrite").partitionBy("Bucket").parquet(path))
+def write_current_table(raw: DataFrame, path: str) -> None:
+    """Write the current-row table of ``raw`` to the new folder ``path``."""
+    replace_partitions(raw.sparkSession, current_rows(raw), path, PARTITIONS)
 
 
 def read_current_table(spark: SparkSession, path: str) -> DataFrame:
-    schema = StructType.fromDDL(TABLE_SCHEMAS["game_results"] + ", Reason string, Bucket int")
-    return spark.read.schema(schema).parquet(path)
+    return read_partitions(spark, path).select(*GAME_COLUMNS, "Reason")
+
+
+def touched_seasons(batch: DataFrame, current: DataFrame) -> DataFrame:
+    """League-seasons that a merge of ``batch`` changes: those of its rows and of their stored versions."""
+    ids = batch.select(F.col("GameID").alias("_id")).distinct()
+    old = current.join(ids, F.col("GameID").eqNullSafe(F.col("_id")), "left_semi")
+    return batch.select(*PARTITIONS).union(old.select(*PARTITIONS)).distinct()
 
 
-def merge_into_current_table(spark: SparkSession, batch: DataFrame, path: str,
-                             n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Merge feed rows into the stored current-row table; returns the touched buckets.
+def merge_into_current_table(spark: SparkSession, batch: DataFrame, path: str) -> None:
+    """Merge feed rows into the stored current-row table.
 
     A batch row replaces the stored row of its GameID when its LoadedAt is
-    later; a game whose newest row is invalid leaves the clean table.  Only
-    the buckets the batch hashes to are rewritten.  Replaying a batch gives
-    the same table.
+    later; a game whose newest row is invalid leaves the clean table.
+    Replaying a batch gives the same table.
     """
-    incoming = batch.select(*GAME_COLUMNS).withColumn("Bucket", bucket_of(n_buckets))
-    staged_path = fresh_folder(spark, "merge-stage")
-    touched = incoming.select("Bucket").distinct()
-    stored = read_current_table(spark, path).join(touched, "Bucket", "left_semi")
-    merged = current_rows(stored.select(*GAME_COLUMNS).unionByName(incoming.select(*GAME_COLUMNS)), n_buckets)
-    merged.repartition("Bucket").write.mode("overwrite").partitionBy("Bucket").parquet(staged_path)
-    (read_current_table(spark, staged_path).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("Bucket").parquet(path))
-    return touched
+    current = read_current_table(spark, path)
+    touched = touched_seasons(batch, current).checkpoint(eager=True)
+    stored = in_partitions(current, touched, PARTITIONS).select(*GAME_COLUMNS)
+    replace_partitions(spark, current_rows(stored.unionByName(batch.select(*GAME_COLUMNS))), path, PARTITIONS, touched)

@@ -235,28 +235,29 @@ def elo_ratings_resumable(games: DataFrame, state_dir: str, k: float = 20.0,
     """Season-end ratings kept in ``state_dir``, resuming from each league's last stored season.
 
     ``state_dir`` holds the season-end rows written so far, partitioned by
-    League and Season.  A run reads them, takes each league's last finished
-    season as the starting state, folds only later seasons' games and writes
-    their season-end rows (dynamic partition overwrite, so replaying a season
-    rewrites exactly its own partition).  ``stop_after_season`` ends the run
-    after that season, as a stopped job would.
+    League and Season.  A run takes each league's last finished season as the
+    starting state and folds only later games, one season at a time: every
+    season is saved before the next one starts, so a run that is killed loses at
+    most the season it was in.  ``stop_after_season`` ends the run after that
+    season.
     """
     spark = games.sparkSession
     checkpoint_root(spark)
     stored = _read_state(spark, state_dir)
     todo = games
-    state = None
     if stored is not None:
-        state = last_stored_season(stored).checkpoint(eager=True)
-        done = state.select("League", F.col("Season").alias("_done")).distinct()
+        done = stored.groupBy("League").agg(F.max("Season").alias("_done")).checkpoint(eager=True)
         todo = (games.join(done, "League", "left")
                 .filter(F.col("_done").isNull() | (F.col("Season") > F.col("_done"))).drop("_done"))
     if stop_after_season is not None:
         todo = todo.filter(F.col("Season") <= stop_after_season)
-    fresh = elo_ratings(todo, k, home_adv, init, carry, state=state).repartition("League", "Season")
-    (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("League", "Season").parquet(state_dir))
-    return _read_state(spark, state_dir)
+    for season in sorted(r[0] for r in todo.select("Season").distinct().collect()):
+        state = None if stored is None else last_stored_season(stored.filter(F.col("Season") < season))
+        fresh = elo_ratings(todo.filter(F.col("Season") == season), k, home_adv, init, carry, state=state).checkpoint(eager=True)
+        (fresh.repartition("League", "Season").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("League", "Season").parquet(state_dir))
+        stored = _read_state(spark, state_dir)
+    return stored
 
 
 def last_stored_season(stored: DataFrame, before: DataFrame | None = None) -> DataFrame:

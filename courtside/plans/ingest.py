@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from courtside.operators import ingest as I
 from courtside.operators import ratings
+from courtside.operators.tables import read_partitions, replace_partitions
 from courtside.plans.inputs import Inputs
 from courtside.session import fresh_folder
 
@@ -59,7 +60,7 @@ def elo_checkpoint_resume(spark: SparkSession, folder: str, stops: tuple = (2008
     stored season and saves its own seasons; the final table equals a single
     full run.
     """
-    games = Inputs(spark, folder).games
+    games = Inputs(spark, folder).stored_games()
     state_dir = fresh_folder(spark, "elo-state")
     for stop in stops:
         ratings.elo_ratings_resumable(games, state_dir, stop_after_season=stop)
@@ -96,33 +97,25 @@ def feature_table_incremental_refresh(spark: SparkSession, folder: str,
 
     # Initial build from the rows before the cutoff.
     I.write_current_table(raw.filter(_before(cutoff)), cur_path)
-    games0 = I.clean_games(I.read_current_table(spark, cur_path))
-    ratings.elo_ratings(games0).repartition("League", "Season").write.partitionBy("League", "Season").parquet(elo_path)
-    elo0 = spark.read.parquet(elo_path)
-    (_features_for(games0, inp.seeds, inp.conferences, inp.ordinals, elo0, None)
-     .repartition("League", "Season").write.partitionBy("League", "Season").parquet(feat_path))
+    games0 = I.rated_games(I.read_current_table(spark, cur_path))
+    replace_partitions(spark, ratings.elo_ratings(games0), elo_path, I.PARTITIONS)
+    replace_partitions(spark, _features_for(games0, inp.seeds, inp.conferences, inp.ordinals,
+                                            read_partitions(spark, elo_path), None), feat_path, I.PARTITIONS)
 
     # The batch: find the league-seasons it touches (new and replaced versions).
     batch = raw.filter(~_before(cutoff))
-    old_versions = (I.read_current_table(spark, cur_path)
-                    .join(batch.select("GameID").distinct(), "GameID", "left_semi")
-                    .select("League", "Season"))
-    first = (batch.select("League", "Season").unionByName(old_versions)
-             .groupBy("League").agg(F.min("Season").alias("FirstSeason"))).checkpoint(eager=True)
+    touched = I.touched_seasons(batch, I.read_current_table(spark, cur_path)).checkpoint(eager=True)
+    first = touched.groupBy("League").agg(F.min("Season").alias("FirstSeason")).checkpoint(eager=True)
     I.merge_into_current_table(spark, batch, cur_path)
-    games = I.clean_games(I.read_current_table(spark, cur_path))
+    games = I.rated_games(I.read_current_table(spark, cur_path))
 
     # Ratings: resume each touched league from its stored state before the first touched season.
-    state = ratings.last_stored_season(spark.read.parquet(elo_path), before=first).checkpoint(eager=True)
+    state = ratings.last_stored_season(read_partitions(spark, elo_path), before=first)
     later = games.join(first, "League").filter(F.col("Season") >= F.col("FirstSeason")).drop("FirstSeason")
-    (ratings.elo_ratings(later, state=state).repartition("League", "Season").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("League", "Season").parquet(elo_path))
+    replace_partitions(spark, ratings.elo_ratings(later, state=state), elo_path, I.PARTITIONS, touched)
 
     # Features of every league-season from the first touched season on, per touched league.
-    scope = (games.select("League", "Season").distinct().join(first, "League")
-             .filter(F.col("Season") >= F.col("FirstSeason")).drop("FirstSeason")).checkpoint(eager=True)
-    elo = spark.read.parquet(elo_path)
-    (_features_for(games, inp.seeds, inp.conferences, inp.ordinals, elo, scope)
-     .repartition("League", "Season").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("League", "Season").parquet(feat_path))
-    return spark.read.parquet(feat_path).select(*REFRESH_COLUMNS)
+    scope = later.select("League", "Season").distinct().checkpoint(eager=True)
+    replace_partitions(spark, _features_for(games, inp.seeds, inp.conferences, inp.ordinals,
+                                            read_partitions(spark, elo_path), scope), feat_path, I.PARTITIONS, touched)
+    return read_partitions(spark, feat_path).select(*REFRESH_COLUMNS)

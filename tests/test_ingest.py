@@ -1,6 +1,7 @@
 """Feed jobs: each must agree with the plain batch computation it replaces."""
 
 import datetime as dt
+import pathlib
 
 from courtside.operators import ingest as I
 from courtside.plans import features as feat
@@ -41,3 +42,17 @@ def test_checkpoint_resume_equals_full_run(spark, odd):
 def test_incremental_refresh_equals_full_build(spark, odd):
     full = feat.team_feature_build(spark, odd).select(*jobs.REFRESH_COLUMNS)
     assert_same(jobs.feature_table_incremental_refresh(spark, odd), full.toPandas())
+
+
+def test_merge_leaves_files_of_other_seasons_alone(spark, odd, scratch):
+    raw = spark.read.parquet(f"{odd}/game_results.parquet")
+    path = f"{scratch}/current"
+    I.write_current_table(raw, path)
+    league, season = raw.filter("League is not null and Season is not null").select("League", "Season").first()
+    files = lambda: {str(p) for p in pathlib.Path(path).rglob("*.parquet")}
+    before = files()
+    batch = raw.filter((raw.League == league) & (raw.Season == season))
+    touched = {(r.League, r.Season) for r in I.touched_seasons(batch, I.read_current_table(spark, path)).collect()}
+    I.merge_into_current_table(spark, batch, path)
+    rewritten = {tuple(part.split("=")[1] for part in f.split("/")[-3:-1]) for f in before - files()}
+    assert rewritten == {(lg, str(ss)) for lg, ss in touched}
