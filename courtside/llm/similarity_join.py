@@ -6,7 +6,7 @@ completely.  A document's signatures are therefore the contents of its parts, on
 subset of the parts at a time, with the number of parts set by its size band; a
 document also signs for the next larger band, so similar sizes always meet.
 
-Sets that share a signature are candidates, unless small histograms prove that
+Sets that share a signature are candidates, unless small sketches prove that
 they differ too much.  Each document is compared with one candidate first, the
 smallest id; only candidates that are still in different components afterwards
 are compared too.  No step emits all pairs of a group.
@@ -32,8 +32,8 @@ WORDS = 5
 SIMILARITY = 75
 #: Documents of a group that one task compares with each other.
 TILE = 2048
-#: Bins of the small and the fine histogram of a shingle set.
-_BINS, _FINE = 128, 1024
+#: Bins of a shingle set's histogram.
+_BINS = 1024
 _WORD_PLACES = mix(np.arange(1, WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -125,8 +125,8 @@ def signatures(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
 def _candidates(docs: DataFrame, path: str) -> None:
     """Sign all documents and store what their signatures tell, in one table per ``kind``.
 
-    ``doc``: id, number of shingles and histogram of each row; ``same``: documents
-    with equal sets; ``pair``: a document and the smallest id that shares a
+    ``doc``: id, number of shingles, and the histogram (``fine``) with the parities
+    of its bins (``data``) of each row; ``same``: documents with equal sets; ``pair``: a document and the smallest id that shares a
     signature; ``group``: the members where three or more do.
     """
     partitions = shuffle_partitions(docs.sparkSession)
@@ -137,9 +137,9 @@ def _candidates(docs: DataFrame, path: str) -> None:
             ids = block.column("doc_id").to_pylist()
             values, offsets = shingle_sets(*utf8_buffer(block.column("text")))
             sizes = np.diff(offsets)
-            place = np.repeat(np.arange(len(ids)) * _FINE, sizes) + (values & np.uint64(_FINE - 1)).astype(np.int64)
-            fine = np.bincount(place, minlength=len(ids) * _FINE).reshape(-1, _FINE)
-            bins = np.minimum(fine.reshape(-1, _BINS, _FINE // _BINS).sum(2), 255).astype(np.uint8)
+            place = np.repeat(np.arange(len(ids)) * _BINS, sizes) + (values & np.uint64(_BINS - 1)).astype(np.int64)
+            fine = np.bincount(place, minlength=len(ids) * _BINS).reshape(-1, _BINS)
+            odd = np.packbits((fine & 1).astype(np.uint8), axis=1)
             fine = np.minimum(fine, 255).astype(np.uint8)
             signing = np.zeros(len(ids), bool)
             same = []
@@ -153,7 +153,7 @@ def _candidates(docs: DataFrame, path: str) -> None:
                         signing[i] = True
             if len(known) > 500_000:
                 known = {}
-            yield _rows("doc", ids, sizes.tolist(), [b.tobytes() for b in bins], [i % partitions for i in range(len(ids))],
+            yield _rows("doc", ids, sizes.tolist(), [b.tobytes() for b in odd], [i % partitions for i in range(len(ids))],
                         [b.tobytes() for b in fine])
             if same:
                 yield _rows("same", *zip(*same), [None] * len(same), [i % partitions for i in range(len(same))])
@@ -214,21 +214,32 @@ def _result(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _histograms(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1).astype(np.int16)
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, _BINS).astype(np.int16)
 
 
-def _possible_pairs(pairs: DataFrame, rows: DataFrame, histogram: str) -> DataFrame:
-    """Pairs that sizes and histograms (``data`` or ``fine``) do not rule out: sets differ at least as much as their histograms."""
+def _parities(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, _BINS // 64)
+
+
+def _bins_apart(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """Bins whose parity differs; each takes a shingle that only one of the sets has."""
+    return np.bitwise_count(one ^ two).sum(1, dtype=np.int64)
+
+
+def _possible_pairs(pairs: DataFrame, rows: DataFrame, sketch: str) -> DataFrame:
+    """Pairs that a sketch (``data`` or ``fine``) does not rule out: sets differ at least as much as their sketches."""
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             most = (batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()) * (100 - SIMILARITY) // (100 + SIMILARITY)
-            apart = np.abs(_histograms(batch.column("data_a")) - _histograms(batch.column("data_b"))).sum(1)
+            a, b = batch.column("sketch_a"), batch.column("sketch_b")
+            apart = (_bins_apart(_parities(a), _parities(b)) if sketch == "data"
+                     else np.abs(_histograms(a) - _histograms(b)).sum(1))
             yield batch.select(["a", "b"]).filter(pa.array(apart <= most))
 
     for end in ("a", "b"):
-        side = rows.select(F.col("a").alias(end), F.col("b").alias(f"size_{end}"), F.col(histogram).alias(f"data_{end}"))
+        side = rows.select(F.col("a").alias(end), F.col("b").alias(f"size_{end}"), F.col(sketch).alias(f"sketch_{end}"))
         pairs = pairs.join(side, end)
-    return pairs.select("a", "b", "size_a", "size_b", "data_a", "data_b").mapInArrow(bound, "a long, b long").distinct()
+    return pairs.select("a", "b", "size_a", "size_b", "sketch_a", "sketch_b").mapInArrow(bound, "a long, b long").distinct()
 
 
 def similar_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -252,7 +263,7 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _unsettled_pairs(groups: DataFrame, docs: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs of a group in different components whose histograms do not rule out that they are similar.
+    """Pairs of a group in different components whose parities do not rule out that they are similar.
 
     Groups are compared tile by tile, so a task holds at most two tiles.
     """
@@ -277,14 +288,14 @@ def _unsettled_pairs(groups: DataFrame, docs: DataFrame, components: DataFrame)
 
     def compare(table: pa.Table) -> pa.Table:
         ids, component, size = (table.column(c).to_numpy() for c in ("doc_id", "component", "size"))
-        bins = _histograms(table.column("data"))
+        odd = _parities(table.column("data"))
         out = []
         for i in range(len(ids) - 1):
             rest = slice(i + 1, None)
             most = (size[i] + size[rest]) * (100 - SIMILARITY) // (100 + SIMILARITY)
             near = (component[rest] != component[i]) & (np.abs(size[rest] - size[i]) <= most)
             at = np.flatnonzero(near) + i + 1
-            at = at[np.abs(bins[at] - bins[i]).sum(1) <= most[at - i - 1]]
+            at = at[_bins_apart(odd[at], odd[i]) <= most[at - i - 1]]
             out.append(np.column_stack([np.maximum(ids[at], ids[i]), np.minimum(ids[at], ids[i])]))
         pairs = np.concatenate([np.zeros((0, 2), np.int64), *out])
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
