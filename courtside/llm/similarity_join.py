@@ -4,7 +4,9 @@ The domain of shingle hashes is divided into parts.  Two similar sets differ in
 few shingles, so they differ in few parts and agree on at least one other part
 completely.  A document's signatures are therefore the contents of its parts, one
 subset of the parts at a time, with the number of parts set by its size band; a
-document also signs for the next larger band, so similar sizes always meet.
+document also signs for the next larger band if a similar one may lie there.  Of
+all filled parts it signs the fullest, one more than may differ: they tell most,
+and the fullest part that two similar sets share is always among them.
 
 Sets that share a signature are candidates, unless small sketches prove that
 they differ too much.  Each document is compared with one candidate first, the
@@ -62,7 +64,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def _band(sizes: np.ndarray) -> np.ndarray:
-    """Size band: band i holds the sizes up to ``_top(i)``; similar sizes lie in the same or in neighbouring bands."""
+    """Size band: band i holds the sizes up to ``_tops()[i]``; similar sizes lie in the same or in neighbouring bands."""
     return np.searchsorted(_tops(), sizes)
 
 
@@ -70,7 +72,7 @@ def _band(sizes: np.ndarray) -> np.ndarray:
 def _tops() -> np.ndarray:
     tops = [1]
     while tops[-1] < 1 << 40:
-        tops.append(max(tops[-1] + 1, (tops[-1] + 1) * 100 // SIMILARITY))
+        tops.append(2 * tops[-1])
     return np.array(tops)
 
 
@@ -84,7 +86,7 @@ def _most_differences(size: np.ndarray, top: np.ndarray) -> np.ndarray:
 def _parts(band: int) -> int:
     """Parts for a band: the fewest that leave nearly every set more filled parts than it may have differences."""
     top = int(_tops()[band])
-    sizes = np.array([top, max(1, top * SIMILARITY // 100)])
+    sizes = np.array([top, max(1, top * SIMILARITY // 200)])  # the smallest come from the band below
     for n in np.unique(np.ceil(top * np.geomspace(0.3, 4, 60))):
         empty, two = (1 - 1 / n) ** sizes, np.maximum(1 - 2 / n, 0) ** sizes
         spread = np.sqrt(np.maximum(n * (n - 1) * two + n * empty - (n * empty) ** 2, 0))
@@ -97,8 +99,11 @@ def signatures(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     """Signatures of all sets and the place of the set that each belongs to.
 
     Sets with more filled parts than possible differences share a filled part
-    with every similar set.  The few others also sign with each of their
-    shingles, so that two of them meet as well.
+    with every similar set.  All sets rank their parts alike, by shingles, then
+    hash, then number: before the first shared part come only parts that
+    differ, so one part more than the possible differences is enough.  The few
+    other sets sign all parts and each of their shingles, so that two of them
+    meet as well.
     """
     sizes = np.diff(offsets)
     owner = np.repeat(np.arange(len(sizes)), sizes)
@@ -110,13 +115,20 @@ def signatures(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
         first = np.ones(len(values), bool)
         first[1:] = (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])
         at = np.flatnonzero(first)
-        if not len(at):
-            continue
+        fullness = np.minimum(np.diff(np.append(at, len(values))), 255).astype(np.uint64)
+        sums = np.add.reduceat(spread, at) if len(at) else spread
+        signs = (sizes * 100 // SIMILARITY > _tops()[band - 1]) | (step == 0)
+        at, fullness, sums = (x[signs[owner[at]]] for x in (at, fullness, sums))
         salt = band.astype(np.uint64) << np.uint64(40)
-        found.append(mix(np.add.reduceat(spread, at) + mix(part[at] + salt[owner[at]])))
-        owners.append(owner[at])
-        filled = np.bincount(owner[at], minlength=len(sizes))
-        thin = (filled <= _most_differences(sizes, _tops()[band]))[owner]
+        whose, marks = owner[at], mix(sums + mix(part[at] + salt[owner[at]]))
+        filled = np.bincount(whose, minlength=len(sizes))
+        most = _most_differences(sizes, _tops()[band])
+        rank = np.lexsort(((np.uint64(255) - fullness) << np.uint64(32) | marks >> np.uint64(32), whose))
+        place = np.arange(len(at)) - (np.cumsum(filled) - filled)[whose]
+        chosen = rank[place <= most[whose]]
+        found.append(marks[chosen])
+        owners.append(whose[chosen])
+        thin = (signs & (filled <= most))[owner]
         found.append(mix(spread[thin] ^ (salt[owner[thin]] + np.uint64(1))))
         owners.append(owner[thin])
     return np.concatenate([values[:0], *found]), np.concatenate([owner[:0], *owners])
@@ -126,8 +138,9 @@ def _candidates(docs: DataFrame, path: str) -> None:
     """Sign all documents and store what their signatures tell, in one table per ``kind``.
 
     ``doc``: id, number of shingles, and the histogram (``fine``) with the parities
-    of its bins (``data``) of each row; ``same``: documents with equal sets; ``pair``: a document and the smallest id that shares a
-    signature; ``group``: the members where three or more do.
+    of its bins (``data``) of each row; ``same``: documents with equal sets;
+    ``pair``: a document and the smallest id that shares a signature; ``group``:
+    the members where three or more do.
     """
     partitions = shuffle_partitions(docs.sparkSession)
 
