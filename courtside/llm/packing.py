@@ -1,14 +1,16 @@
 """Packing documents into training sequences of several permitted lengths.
 
-Each task packs its share of the documents by best fit in decreasing length.
-When no open sequence has room, it opens the length that costs least once the
-room left over is priced at what other documents will fill of it.  At the end
-every sequence shrinks to the smallest permitted length that holds its contents.
+Each task packs its share of the documents, one sequence after the other.  For
+every permitted length that holds the longest document left, a trial best fit
+shows what the documents left would fill of it; the length that costs least for
+each token placed is taken.  So a sequence always has the smallest permitted
+length that holds its contents: a longer one would cost more for the same tokens.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -19,32 +21,41 @@ from courtside.llm.text import read_documents, shuffle_partitions
 
 #: Permitted sequence lengths in tokens.
 LENGTHS = (2048, 4096, 8192, 16384)
-#: Fixed cost of a sequence, in tokens, and the share of left-over room that is expected to fill.
+#: Fixed cost of a sequence, in tokens.
 SEQUENCE_COST = 16
-EXPECTED_FILL = 0.95
 
 
 def best_fit(sizes: Sequence[int], lengths: Sequence[int] = LENGTHS) -> tuple[list[int], list[int], list[int]]:
-    """Bin and offset of every item, and the final length of every bin; ``sizes`` must fall."""
+    """Bin and offset of every item, and the length of every bin; ``sizes`` must fall."""
     lengths = sorted(lengths)
-    unit = min((c + SEQUENCE_COST) / c for c in lengths) * EXPECTED_FILL
-    room: list[tuple[int, int]] = []  # (free tokens, bin), in order
-    bins, offsets, used, opened = [], [], [], []
-    for size in sizes:
-        at = bisect_left(room, (size, -1))
-        if at < len(room):
-            free, b = room.pop(at)
-        else:
-            free = min((c for c in lengths if c >= size), key=lambda c: c + SEQUENCE_COST - unit * (c - size))
-            b = len(used)
-            used.append(0)
-            opened.append(free)
-        bins.append(b)
-        offsets.append(used[b])
-        used[b] += size
-        if free > size:
-            insort(room, (free - size, b))
-    return bins, offsets, [lengths[bisect_left(lengths, n)] for n in used]
+    left = Counter(sizes)  # items still to be placed, by size
+    kinds = sorted(left)
+    following = {size: i for i, size in reversed(list(enumerate(sizes)))}  # the next item of each size
+    bins, offsets, ends = [0] * len(sizes), [0] * len(sizes), []
+
+    def fill(room: int) -> list[tuple[int, int]]:
+        """Sizes and numbers of the items that best fit puts into an empty bin."""
+        taken, at = [], len(kinds)
+        while at := bisect_right(kinds, room, 0, at):
+            at -= 1
+            taken.append((kinds[at], min(left[kinds[at]], room // kinds[at])))
+            room -= kinds[at] * taken[-1][1]
+        return taken
+
+    while kinds:
+        trials = [(c, fill(c)) for c in lengths if c >= kinds[-1]]
+        length, taken = min(trials, key=lambda t: (t[0] + SEQUENCE_COST) / sum(size * n for size, n in t[1]))
+        used = 0
+        for size, n in taken:
+            for i in range(following[size], following[size] + n):
+                bins[i], offsets[i] = len(ends), used
+                used += size
+            following[size] += n
+            left[size] -= n
+            if not left[size]:
+                kinds.pop(bisect_left(kinds, size))
+        ends.append(length)
+    return bins, offsets, ends
 
 
 def pack(items: DataFrame, lengths: Sequence[int] = LENGTHS, partitions: int | None = None) -> DataFrame:

@@ -61,3 +61,11 @@ def test_packing_places_every_token_once(spark):
     assert rows[rows.n_tokens == 0].bin_id.isna().all()
     assert placed.n_tokens.sum() / placed.drop_duplicates("bin_id").bin_length.sum() > 0.9
     assert packing.pack(items.limit(0)).count() == 0
+
+
+def test_packing_opens_long_sequences_for_items_over_half_of_the_shortest():
+    sizes = [1100] * 300
+    bins, offsets, ends = packing.best_fit(sizes)
+    assert sum(sizes) / sum(ends) > 0.9
+    assert len(set(zip(bins, offsets))) == 300
+    assert all(at % 1100 == 0 and at + 1100 <= ends[b] for b, at in zip(bins, offsets))
