@@ -6,8 +6,10 @@ each word, and the forward recursion adds up all segmentations in log space.  Th
 pieces' scores are re-estimated on the training words by expectation
 maximisation; the vocabulary itself is never changed.
 
-Counts cover all training documents.  They are kept as postings dealt out by
-word, so no task ever needs the whole word table.
+Counts cover all training documents.  Texts are kept in blocks of bounded size
+as numbers of the block's words.  Each block asks for the scores of its distinct
+words, dealt out by word: no task needs the whole word table, and a word costs a
+task one entry for each block, however many documents hold it.
 """
 
 from __future__ import annotations
@@ -21,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm.text import (blocks, gather_runs, id_fold, lower_ascii, range_hashes, read_documents,
-                                shuffle_partitions, utf8_buffer, word_bounds)
+from courtside.llm.text import (blocks, distinct_ranges, gather_runs, id_fold, lower_ascii, range_hashes,
+                                read_documents, shuffle_partitions, utf8_buffer, word_bounds)
 from courtside.session import fresh_folder
 
 #: Longest piece used, in bytes.
@@ -30,9 +32,10 @@ PIECE_BYTES = 8
 ROUNDS = 3
 #: The subword model's share for ending the document instead of spelling a word.
 END_SHARE = 0.01
-_WORD_FIELDS = {"hashes": "<u8", "trained": "<u8", "lengths": "<u4", "holders": "<u4"}
-_INDEX = ("part int, hashes binary, trained binary, lengths binary, words binary, holders binary, docs binary, "
-          "times binary, tokens long, types long, once long, twice long")
+_BLOCKS = ("block long, part int, hashes binary, trained binary, lengths binary, words binary, ends long, "
+           "sizes binary, tokens binary")
+_INDEX = ("part int, trained binary, lengths binary, words binary, blocks binary, asked binary, places binary, "
+          "tokens long, types long, once long, twice long")
 
 
 @dataclass
@@ -111,8 +114,8 @@ def vocabulary_pieces(path: str) -> list[bytes]:
     return [p.encode() for p in pieces if p == p.lower()]
 
 
-def _write_index(docs: DataFrame, path: str) -> None:
-    """One pass over the texts: rows of documents, and postings of all words, one row per partition."""
+def _write_blocks(docs: DataFrame, path: str) -> None:
+    """One pass over the texts: a row for each block's documents, and one for its words of each partition."""
     partitions = shuffle_partitions(docs.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,58 +123,57 @@ def _write_index(docs: DataFrame, path: str) -> None:
             data, offsets = utf8_buffer(block.column("text"))
             data = lower_ascii(data)
             starts, ends = word_bounds(data, offsets)
-            hashes, first, place = np.unique(range_hashes(data, starts, ends), return_index=True, return_inverse=True)
+            hashes, first, place = distinct_ranges(data, starts, ends)
             row = np.searchsorted(offsets, starts, "right") - 1
-            pairs, times = np.unique(place * block.num_rows + row, return_counts=True)
-            word, row = pairs // block.num_rows, pairs % block.num_rows
             trains = block.column("trains").to_numpy(zero_copy_only=False)
-            trained = np.bincount(word, times * trains[row], len(hashes)).astype(np.uint64)
-            holders = np.bincount(word, minlength=len(hashes))
-            before = np.cumsum(holders) - holders
-            keys = block.column("key").to_numpy()
+            trained = np.bincount(place, trains[row], len(hashes)).astype("<u8")
             part = (hashes % np.uint64(partitions)).astype(np.int64)
             order = np.argsort(part, kind="stable")
+            number = np.empty(len(order), "<u4")  # words count by partition, then by hash
+            number[order] = np.arange(len(order))
             cuts = np.searchsorted(part[order], np.arange(partitions + 1))
-            out = []
+            key = block.column("key")[0].as_py()
+            out = [{"block": key, "ends": int(trains.sum()), "doc_ids": block.column("doc_id").to_pylist(),
+                    "sizes": np.bincount(row, minlength=block.num_rows).astype("<u4").tobytes(),
+                    "tokens": number[place].tobytes()}]
             for p in np.flatnonzero(np.diff(cuts)).tolist():
                 own = order[cuts[p]:cuts[p + 1]]
                 lengths = (ends - starts)[first[own]]
-                out.append({"part": p, "hashes": hashes[own].tobytes(), "trained": trained[own].tobytes(),
-                            "lengths": lengths.astype("<u4").tobytes(), "holders": holders[own].astype("<u4").tobytes(),
-                            "words": gather_runs(data, starts[first[own]], lengths).tobytes(),
-                            "docs": keys[gather_runs(row, before[own], holders[own])].tobytes(),
-                            "times": gather_runs(times, before[own], holders[own]).astype("<u4").tobytes()})
-            yield pa.RecordBatch.from_pylist(out, _arrow_index())
+                out.append({"block": key, "part": p, "hashes": hashes[own].tobytes(), "trained": trained[own].tobytes(),
+                            "lengths": lengths.astype("<u4").tobytes(),
+                            "words": gather_runs(data, starts[first[own]], lengths).tobytes()})
+            ids = pa.field("doc_ids", pa.list_(block.schema.field("doc_id").type))
+            yield pa.RecordBatch.from_pylist(out, _arrow_schema(_BLOCKS).append(ids))
 
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    docs.mapInArrow(cut, f"{_BLOCKS}, doc_ids array<{kind}>").write.parquet(path)
+
+
+def _write_index(cut: DataFrame, path: str) -> None:
+    """The distinct words of all blocks with their counts, and which of them each block asks for; a row per partition."""
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [row for batch in batches for row in batch.to_pylist()]
         if not rows:
             return
-        fields = {name: np.concatenate([np.frombuffer(r[name], kind) for r in rows]) for name, kind in _WORD_FIELDS.items()}
-        data = np.frombuffer(b"".join(r["words"] for r in rows), np.uint8)
-        docs = np.concatenate([np.frombuffer(r["docs"], "<i8") for r in rows])
-        times = np.concatenate([np.frombuffer(r["times"], "<u4") for r in rows])
-        hashes, first, place = np.unique(fields["hashes"], return_index=True, return_inverse=True)
-        order = np.argsort(place, kind="stable")
-        holders, lengths = fields["holders"].astype(np.int64), fields["lengths"].astype(np.int64)
-        postings = lambda v: gather_runs(v, (np.cumsum(holders) - holders)[order], holders[order])
-        trained = np.bincount(place, fields["trained"].astype(float), len(hashes)).astype(np.uint64)
+        joined = lambda name, kind: np.frombuffer(b"".join(r[name] for r in rows), kind)
+        hashes, first, place = np.unique(joined("hashes", "<u8"), return_index=True, return_inverse=True)
+        lengths = joined("lengths", "<u4").astype(np.int64)
+        trained = np.bincount(place, joined("trained", "<u8").astype(float), len(hashes)).astype("<u8")
         yield pa.RecordBatch.from_pylist([{
-            "part": rows[0]["part"], "hashes": hashes.tobytes(), "trained": trained.tobytes(),
-            "lengths": lengths[first].astype("<u4").tobytes(),
-            "words": gather_runs(data, (np.cumsum(lengths) - lengths)[first], lengths[first]).tobytes(),
-            "holders": np.bincount(place, holders, len(hashes)).astype("<u4").tobytes(),
-            "docs": postings(docs).tobytes(), "times": postings(times).tobytes(), "tokens": int(trained.sum()),
-            "types": int((trained > 0).sum()), "once": int((trained == 1).sum()), "twice": int((trained == 2).sum())}],
-            _arrow_index())
+            "part": rows[0]["part"], "trained": trained.tobytes(), "lengths": lengths[first].astype("<u4").tobytes(),
+            "words": gather_runs(joined("words", np.uint8), (np.cumsum(lengths) - lengths)[first], lengths[first]).tobytes(),
+            "blocks": np.array([r["block"] for r in rows], "<i8").tobytes(),
+            "asked": np.array([len(r["hashes"]) // 8 for r in rows], "<u4").tobytes(),
+            "places": place.astype("<u4").tobytes(), "tokens": int(trained.sum()), "types": int((trained > 0).sum()),
+            "once": int((trained == 1).sum()), "twice": int((trained == 2).sum())}], _arrow_schema(_INDEX))
 
-    (docs.mapInArrow(cut, _INDEX).repartitionById(partitions, F.col("part")).mapInArrow(merge, _INDEX)
-     .write.parquet(path))
+    (cut.where("part is not null").select("block", "part", "hashes", "trained", "lengths", "words")
+     .repartitionById(shuffle_partitions(cut.sparkSession), F.col("part")).mapInArrow(merge, _INDEX).write.parquet(path))
 
 
-def _arrow_index() -> pa.Schema:
+def _arrow_schema(fields: str) -> pa.Schema:
     kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
-    return pa.schema([(name, kinds[kind]) for name, kind in (f.split() for f in _INDEX.split(", "))])
+    return pa.schema([(name, kinds[kind]) for name, kind in (f.split() for f in fields.split(", "))])
 
 
 def fit_pieces(index: DataFrame, model: PieceModel, rounds: int = ROUNDS) -> PieceModel:
@@ -210,22 +212,23 @@ def score_documents(docs: DataFrame, trains: Column, pieces: list[bytes]) -> Dat
     ``score``, both log10 probabilities of the whole text.  Null and empty texts
     are just an end.  Repeated rows are scored, and counted, each time.
     """
-    spark, partitions = docs.sparkSession, shuffle_partitions(docs.sparkSession)
+    spark = docs.sparkSession
     root = fresh_folder(spark, "language-model")
-    (docs.select("doc_id", F.coalesce(trains, F.lit(False)).alias("trains"), "text",
-                 F.monotonically_increasing_id().alias("key")).write.parquet(f"{root}/texts"))
-    texts = spark.read.parquet(f"{root}/texts")
-    _write_index(texts, f"{root}/index")
+    _write_blocks(docs.select("doc_id", F.coalesce(trains, F.lit(False)).alias("trains"), "text",
+                              F.monotonically_increasing_id().alias("key")), f"{root}/blocks")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    cut = spark.read.schema(f"{_BLOCKS}, doc_ids array<{kind}>").parquet(f"{root}/blocks")
+    _write_index(cut, f"{root}/index")
     index = spark.read.schema(_INDEX).parquet(f"{root}/index")
     sums = index.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "types", "once", "twice")]).first()
     tokens, types, once, twice = map(int, sums)
-    ends = texts.filter("trains").count()
+    ends = int(cut.agg(F.coalesce(F.sum("ends"), F.lit(0))).first()[0])
     tokens, types = tokens + ends, types + (ends > 0)
     discount = once / (once + 2 * twice) if once and twice else 0.5
     free = discount * types + 1
     shared = spark.sparkContext.broadcast(fit_pieces(index, PieceModel.from_pieces(pieces)))
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 count = np.frombuffer(row["trained"], "<u8").astype(float)
@@ -233,42 +236,35 @@ def score_documents(docs: DataFrame, trains: Column, pieces: list[bytes]) -> Dat
                                               np.frombuffer(row["lengths"], "<u4").astype(np.int64))
                 with np.errstate(divide="ignore"):
                     own = np.log(np.maximum(count - discount, 0))
-                values = [np.log10(count + 1), np.logaddexp(own, np.log(free * (1 - END_SHARE)) + spelt) / np.log(10),
-                          (count > 0).astype(float)]
-                word = np.repeat(np.arange(len(count)), np.frombuffer(row["holders"], "<u4"))
-                times = np.frombuffer(row["times"], "<u4").astype(float)
-                keys, place = np.unique(np.frombuffer(row["docs"], "<i8"), return_inverse=True)
-                totals = np.array([np.bincount(place, times * v[word], len(keys)) for v in [*values, np.ones(len(count))]])
-                part = keys % partitions
-                order = np.argsort(part, kind="stable")
-                cuts = np.searchsorted(part[order], np.arange(partitions + 1))
+                base, model = np.log10(count + 1), np.logaddexp(own, np.log(free * (1 - END_SHARE)) + spelt) / np.log(10)
+                asked = np.split(np.frombuffer(row["places"], "<u4"), np.cumsum(np.frombuffer(row["asked"], "<u4"))[:-1])
                 yield pa.RecordBatch.from_pylist([
-                    {"part": p, "keys": keys[own].tobytes(), "totals": totals[:, own].tobytes()}
-                    for p in np.flatnonzero(np.diff(cuts)).tolist() for own in [order[cuts[p]:cuts[p + 1]]]],
-                    pa.schema([("part", pa.int32()), ("keys", pa.binary()), ("totals", pa.binary())]))
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, totals = [], []
-        for batch in batches:
-            keys += [np.frombuffer(k, "<i8") for k in batch.column("keys").to_pylist()]
-            totals += [np.frombuffer(t, float).reshape(4, -1) for t in batch.column("totals").to_pylist()]
-        if keys:
-            found, place = np.unique(np.concatenate(keys), return_inverse=True)
-            sums = [np.bincount(place, v, len(found)) for v in np.concatenate(totals, 1)]
-            yield pa.record_batch([pa.array(found), *map(pa.array, sums)], ["key", "base", "model", "known", "words"])
-
-    totals = (index.select("trained", "words", "lengths", "holders", "docs", "times")
-              .mapInArrow(add_up, "part int, keys binary, totals binary").repartitionById(partitions, F.col("part"))
-              .mapInArrow(gather, "key long, base double, model double, known double, words double"))
-    value = lambda c: F.coalesce(F.col(c), F.lit(0.0))
-    n = value("words") + 1
+                    {"block": b, "part": row["part"], "base": base[places].tobytes(), "model": model[places].tobytes()}
+                    for b, places in zip(np.frombuffer(row["blocks"], "<i8").tolist(), asked)],
+                    _arrow_schema("block long, part int, base binary, model binary"))
+
+    def add_up(texts: pa.Table, scores: pa.Table) -> pa.Table:
+        scores = scores.sort_by("part")
+        base, model = (np.frombuffer(b"".join(scores[c].to_pylist()), float) for c in ("base", "model"))
+        sizes, tokens = (np.frombuffer(texts[c][0].as_py(), "<u4") for c in ("sizes", "tokens"))
+        row = np.repeat(np.arange(len(sizes)), sizes)
+        sums = [np.bincount(row, v[tokens], len(sizes)) for v in (base, model, base > 0)]
+        return pa.table([texts["doc_ids"].combine_chunks().flatten(), *map(pa.array, sums), pa.array(sizes.astype(float))],
+                        ["doc_id", "base", "model", "known", "words"])
+
+    scores = (index.select("part", "trained", "words", "lengths", "blocks", "asked", "places")
+              .mapInArrow(answer, "block long, part int, base binary, model binary"))
+    totals = (cut.where("part is null").select("block", "doc_ids", "sizes", "tokens").groupBy("block")
+              .cogroup(scores.groupBy("block"))
+              .applyInArrow(add_up, f"doc_id {kind}, base double, model double, known double, words double"))
+    n = F.col("words") + 1
     base_end = float(np.log10(ends + 1))
     model_end = float(np.log10(max(ends - discount, 0) + free * END_SHARE))
-    return texts.select("key", "doc_id").join(totals, "key", "left").select(
-        "doc_id", n.cast("long").alias("n_tokens"), (value("known") + (1 if ends else 0)).cast("long").alias("n_known"),
+    return totals.select(
+        "doc_id", n.cast("long").alias("n_tokens"), (F.col("known") + (1 if ends else 0)).cast("long").alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (value("base") + base_end - n * float(np.log10(tokens + types + 1))).alias("base_score"),
-        (value("model") + model_end - n * float(np.log10(tokens + 1))).alias("score"))
+        (F.col("base") + base_end - n * float(np.log10(tokens + types + 1))).alias("base_score"),
+        (F.col("model") + model_end - n * float(np.log10(tokens + 1))).alias("score"))
 
 
 def held_out(doc_id: Column) -> Column:

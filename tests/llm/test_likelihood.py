@@ -56,3 +56,12 @@ def test_model_beats_plain_spelling_on_held_out_documents(spark, sf01):
     spelt = {r.doc_id: sum(math.log10(27) * (len(t) + 1) for t in _tokens(r.text) if t and t not in trained) for r in rows}
     scores = [r for r in lattice_lm.likelihood_report(spark, sf01).collect() if r.held_out]
     assert sum(r.score for r in scores) > sum(r.base_score - spelt[r.doc_id] for r in scores)
+
+
+def test_a_word_of_every_document_takes_one_entry_for_each_block(spark, scratch):
+    docs = spark.range(0, 20000, 1, 2).selectExpr("id doc_id", "concat('the ', id % 50) text", "true trains", "id key")
+    lattice_lm._write_blocks(docs, f"{scratch}/blocks")
+    lattice_lm._write_index(spark.read.parquet(f"{scratch}/blocks"), f"{scratch}/index")
+    rows = spark.read.parquet(f"{scratch}/index").collect()
+    assert sum(r.tokens for r in rows) == 40000 and sum(r.types for r in rows) == 51
+    assert max(sum(len(v) for v in r if isinstance(v, (bytes, bytearray))) for r in rows) < 2000
