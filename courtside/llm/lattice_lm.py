@@ -23,16 +23,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm.text import (blocks, distinct_ranges, gather_runs, id_fold, lower_ascii, range_hashes,
-                                read_documents, shuffle_partitions, utf8_buffer, word_bounds)
+from courtside.llm.text import (blocks, distinct_ranges, gather_runs, hash_sums, id_fold, lower_ascii, mix,
+                                range_hashes, read_documents, shuffle_partitions, utf8_buffer, word_bounds)
 from courtside.session import fresh_folder
 
-#: Longest piece used, in bytes.
-PIECE_BYTES = 8
 ROUNDS = 3
 #: The subword model's share for ending the document instead of spelling a word.
 END_SHARE = 0.01
-_BLOCKS = ("block long, part int, hashes binary, trained binary, lengths binary, words binary, ends long, "
+_BLOCKS = ("block long, part int, trained binary, lengths binary, words binary, ends long, "
            "sizes binary, tokens binary")
 _INDEX = ("part int, trained binary, lengths binary, words binary, blocks binary, asked binary, places binary, "
           "tokens long, types long, once long, twice long")
@@ -45,63 +43,68 @@ class PieceModel:
     hashes: np.ndarray
     log_p: np.ndarray
     stop: float
+    #: Lengths in bytes that occur among the pieces.
+    lengths: tuple[int, ...]
 
     @classmethod
     def from_pieces(cls, pieces: list[bytes]) -> PieceModel:
         """Pieces in falling order of use start with Zipf's law; single bytes are always pieces."""
-        pieces = list(dict.fromkeys([p for p in pieces if 0 < len(p) <= PIECE_BYTES] + [bytes([b]) for b in range(256)]))
+        pieces = list(dict.fromkeys([p for p in pieces if p] + [bytes([b]) for b in range(256)]))
         ends = np.cumsum([len(p) for p in pieces])
         hashes = range_hashes(np.frombuffer(b"".join(pieces), np.uint8), ends - [len(p) for p in pieces], ends)
         weight = 1 / (np.arange(len(pieces)) + 3.0)
         order = np.argsort(hashes)
-        return cls(hashes[order], np.log(weight / weight.sum())[order], 0.3)
-
-    def arcs(self, data: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """``[l - 1, i]``: the piece of ``l`` bytes that ends before byte ``i`` and lies in one word, or -1."""
-        found = np.full((PIECE_BYTES, len(data) + 1), -1, np.int32)
-        room = np.arange(len(data)) - np.repeat(begins, sizes) + 1  # bytes of the word up to here
-        for length in range(1, PIECE_BYTES + 1):
+        return cls(hashes[order], np.log(weight / weight.sum())[order], 0.3, tuple(sorted({len(p) for p in pieces})))
+
+    def arcs(self, data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """End byte, length and number of every piece that lies in one word."""
+        room = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + 1  # bytes of the word up to here
+        sums, inverse = hash_sums(data)
+        likely = np.zeros(1 << 20, bool)  # most ranges are no piece, which their last bits tell
+        likely[self.hashes & np.uint64(len(likely) - 1)] = True
+        found = []
+        for length in self.lengths:
             ends = np.flatnonzero(room >= length) + 1
-            hashes = range_hashes(data, ends - length, ends)
+            hashes = mix((sums[ends] - sums[ends - length]) * inverse[ends - length])
+            maybe = likely[hashes & np.uint64(len(likely) - 1)]
+            ends, hashes = ends[maybe], hashes[maybe]
             at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-            found[length - 1, ends] = np.where(self.hashes[at] == hashes, at, -1)
-        return found
+            same = self.hashes[at] == hashes
+            found.append((ends[same], np.full(int(same.sum()), length), at[same]))
+        ends, lengths, pieces = map(np.concatenate, zip(*found))
+        return ends, lengths, pieces
 
     def spell(self, data: np.ndarray, sizes: np.ndarray, expect: bool = False) -> tuple[np.ndarray, np.ndarray | None]:
         """Log probability of every word over all segmentations, and on request the expected use of each piece."""
         begins = np.cumsum(sizes) - sizes
-        arcs = self.arcs(data, begins, sizes)
-        score = np.where(arcs >= 0, self.log_p[arcs], -np.inf)
-        go = np.log1p(-self.stop)
-        order = np.argsort(-sizes, kind="stable")
-        start, size = begins[order] + np.arange(len(sizes))[order], sizes[order]  # each word has one place more than bytes
-        source = begins[order]
-        forward = np.full(len(data) + len(sizes), -np.inf)
-        forward[start] = 0
-        longest = int(size[0]) if len(size) else 0
-        active = np.searchsorted(-size, -np.arange(longest + 1), "right")
-        for i in range(1, longest + 1):
-            k = active[i]
-            paths = [forward[start[:k] + i - n] + score[n - 1, source[:k] + i] + (go if i > n else 0)
-                     for n in range(1, min(i, PIECE_BYTES) + 1)]
-            forward[start[:k] + i] = np.logaddexp.reduce(paths, 0)
-        total = np.empty(len(sizes))
-        total[order] = forward[start + size]
+        ends, lengths, pieces = self.arcs(data, sizes)
+        word = np.repeat(np.arange(len(sizes)), sizes)[ends - 1]
+        level = ends - begins[word]  # bytes of the word up to the arc's end
+        order = np.lexsort((ends, level))
+        level, lengths, pieces = level[order], lengths[order], pieces[order]
+        target = (ends + word)[order]  # each word has one place more than bytes
+        source = target - lengths
+        score = self.log_p[pieces] + np.where(level > lengths, np.log1p(-self.stop), 0)
+        heads = np.flatnonzero(np.diff(target, prepend=-1))  # the first arc into each place
+        into = np.diff(heads, append=len(target))
+        steps = np.arange(1, int(sizes.max(initial=0)) + 2)
+        arc_cuts, head_cuts = np.searchsorted(level, steps).tolist(), np.searchsorted(level[heads], steps).tolist()
+        forward = np.zeros(len(data) + len(sizes))
+        for a, b, c, d in zip(arc_cuts, arc_cuts[1:], head_cuts, head_cuts[1:]):
+            paths, first = forward[source[a:b]] + score[a:b], heads[c:d] - a
+            best = np.maximum.reduceat(paths, first)
+            forward[target[heads[c:d]]] = best + np.log(np.add.reduceat(np.exp(paths - np.repeat(best, into[c:d])), first))
+        last = begins + sizes + np.arange(len(sizes))
+        total = forward[last] + np.log(self.stop)
         if not expect:
-            return total + np.log(self.stop), None
-        backward = np.full(len(forward), -np.inf)
-        backward[start + size] = 0
-        used = np.zeros(len(self.hashes))
-        for i in range(longest, 0, -1):
-            k = active[i]
-            for n in range(1, min(i, PIECE_BYTES) + 1):
-                step = score[n - 1, source[:k] + i] + (go if i > n else 0) + backward[start[:k] + i]
-                at = start[:k] + i - n
-                backward[at] = np.logaddexp(backward[at], step)
-                share = np.exp(forward[at] + step - forward[start[:k] + size[:k]])
-                piece = arcs[n - 1, source[:k] + i]
-                used += np.bincount(piece[piece >= 0], share[piece >= 0], len(used))
-        return total + np.log(self.stop), used
+            return total, None
+        share = np.exp(forward[source] + score - forward[target])  # of the paths to an arc's end, those by this arc
+        passed = np.zeros(len(forward))
+        passed[last] = 1
+        for a, b in zip(arc_cuts[-2::-1], arc_cuts[:0:-1]):
+            share[a:b] *= passed[target[a:b]]
+            passed[source[a:b]] += share[a:b]  # arcs that end at one level all start at different places
+        return total, np.bincount(pieces, share, len(self.hashes))
 
 
 def vocabulary_pieces(path: str) -> list[bytes]:
@@ -129,7 +132,7 @@ def _write_blocks(docs: DataFrame, path: str) -> None:
             trained = np.bincount(place, trains[row], len(hashes)).astype("<u8")
             part = (hashes % np.uint64(partitions)).astype(np.int64)
             order = np.argsort(part, kind="stable")
-            number = np.empty(len(order), "<u4")  # words count by partition, then by hash
+            number = np.empty(len(order), "<u2" if len(order) <= 1 << 16 else "<u4")  # by partition, then by hash
             number[order] = np.arange(len(order))
             cuts = np.searchsorted(part[order], np.arange(partitions + 1))
             key = block.column("key")[0].as_py()
@@ -139,7 +142,7 @@ def _write_blocks(docs: DataFrame, path: str) -> None:
             for p in np.flatnonzero(np.diff(cuts)).tolist():
                 own = order[cuts[p]:cuts[p + 1]]
                 lengths = (ends - starts)[first[own]]
-                out.append({"block": key, "part": p, "hashes": hashes[own].tobytes(), "trained": trained[own].tobytes(),
+                out.append({"block": key, "part": p, "trained": trained[own].tobytes(),
                             "lengths": lengths.astype("<u4").tobytes(),
                             "words": gather_runs(data, starts[first[own]], lengths).tobytes()})
             ids = pa.field("doc_ids", pa.list_(block.schema.field("doc_id").type))
@@ -156,18 +159,19 @@ def _write_index(cut: DataFrame, path: str) -> None:
         if not rows:
             return
         joined = lambda name, kind: np.frombuffer(b"".join(r[name] for r in rows), kind)
-        hashes, first, place = np.unique(joined("hashes", "<u8"), return_index=True, return_inverse=True)
-        lengths = joined("lengths", "<u4").astype(np.int64)
+        data, lengths = joined("words", np.uint8), joined("lengths", "<u4").astype(np.int64)
+        ends = np.cumsum(lengths)
+        hashes, first, place = distinct_ranges(data, ends - lengths, ends)
         trained = np.bincount(place, joined("trained", "<u8").astype(float), len(hashes)).astype("<u8")
         yield pa.RecordBatch.from_pylist([{
             "part": rows[0]["part"], "trained": trained.tobytes(), "lengths": lengths[first].astype("<u4").tobytes(),
-            "words": gather_runs(joined("words", np.uint8), (np.cumsum(lengths) - lengths)[first], lengths[first]).tobytes(),
+            "words": gather_runs(data, (ends - lengths)[first], lengths[first]).tobytes(),
             "blocks": np.array([r["block"] for r in rows], "<i8").tobytes(),
-            "asked": np.array([len(r["hashes"]) // 8 for r in rows], "<u4").tobytes(),
+            "asked": np.array([len(r["lengths"]) // 4 for r in rows], "<u4").tobytes(),
             "places": place.astype("<u4").tobytes(), "tokens": int(trained.sum()), "types": int((trained > 0).sum()),
             "once": int((trained == 1).sum()), "twice": int((trained == 2).sum())}], _arrow_schema(_INDEX))
 
-    (cut.where("part is not null").select("block", "part", "hashes", "trained", "lengths", "words")
+    (cut.where("part is not null").select("block", "part", "trained", "lengths", "words")
      .repartitionById(shuffle_partitions(cut.sparkSession), F.col("part")).mapInArrow(merge, _INDEX).write.parquet(path))
 
 
@@ -200,7 +204,7 @@ def fit_pieces(index: DataFrame, model: PieceModel, rounds: int = ROUNDS) -> Pie
         counts = np.full(len(model.hashes), 0.01)
         counts[list(map(int, found))] += list(found.values())
         stop = min(0.99, max(0.01, words / max(1.0, sum(found.values())))) if words else model.stop
-        model = PieceModel(model.hashes, np.log(counts / counts.sum()), stop)
+        model = PieceModel(model.hashes, np.log(counts / counts.sum()), stop, model.lengths)
     return model
 
 
@@ -236,24 +240,25 @@ def score_documents(docs: DataFrame, trains: Column, pieces: list[bytes]) -> Dat
                                               np.frombuffer(row["lengths"], "<u4").astype(np.int64))
                 with np.errstate(divide="ignore"):
                     own = np.log(np.maximum(count - discount, 0))
-                base, model = np.log10(count + 1), np.logaddexp(own, np.log(free * (1 - END_SHARE)) + spelt) / np.log(10)
+                count, model = count.astype("<u8"), np.logaddexp(own, np.log(free * (1 - END_SHARE)) + spelt) / np.log(10)
                 asked = np.split(np.frombuffer(row["places"], "<u4"), np.cumsum(np.frombuffer(row["asked"], "<u4"))[:-1])
                 yield pa.RecordBatch.from_pylist([
-                    {"block": b, "part": row["part"], "base": base[places].tobytes(), "model": model[places].tobytes()}
+                    {"block": b, "part": row["part"], "count": count[places].tobytes(), "model": model[places].tobytes()}
                     for b, places in zip(np.frombuffer(row["blocks"], "<i8").tolist(), asked)],
-                    _arrow_schema("block long, part int, base binary, model binary"))
+                    _arrow_schema("block long, part int, count binary, model binary"))
 
     def add_up(texts: pa.Table, scores: pa.Table) -> pa.Table:
         scores = scores.sort_by("part")
-        base, model = (np.frombuffer(b"".join(scores[c].to_pylist()), float) for c in ("base", "model"))
-        sizes, tokens = (np.frombuffer(texts[c][0].as_py(), "<u4") for c in ("sizes", "tokens"))
+        count, model = (np.frombuffer(b"".join(scores[c].to_pylist()), kind) for c, kind in (("count", "<u8"), ("model", float)))
+        sizes = np.frombuffer(texts["sizes"][0].as_py(), "<u4")
+        tokens = np.frombuffer(texts["tokens"][0].as_py(), "<u2" if len(count) <= 1 << 16 else "<u4")
         row = np.repeat(np.arange(len(sizes)), sizes)
-        sums = [np.bincount(row, v[tokens], len(sizes)) for v in (base, model, base > 0)]
+        sums = [np.bincount(row, v[tokens], len(sizes)) for v in (np.log10(count + 1.0), model, count > 0)]
         return pa.table([texts["doc_ids"].combine_chunks().flatten(), *map(pa.array, sums), pa.array(sizes.astype(float))],
                         ["doc_id", "base", "model", "known", "words"])
 
     scores = (index.select("part", "trained", "words", "lengths", "blocks", "asked", "places")
-              .mapInArrow(answer, "block long, part int, base binary, model binary"))
+              .mapInArrow(answer, "block long, part int, count binary, model binary"))
     totals = (cut.where("part is null").select("block", "doc_ids", "sizes", "tokens").groupBy("block")
               .cogroup(scores.groupBy("block"))
               .applyInArrow(add_up, f"doc_id {kind}, base double, model double, known double, words double"))

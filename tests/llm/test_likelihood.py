@@ -49,6 +49,16 @@ def test_spelling_adds_up_all_segmentations():
     assert np.allclose(got, want) and np.isclose(used.sum(), pieces)
 
 
+def test_spelling_uses_long_pieces():
+    short = lattice_lm.PieceModel.from_pieces([b"in"])
+    for piece in ("information", "\u0438\u043d\u0444\u043e\u0440\u043c"):
+        data = piece.encode()
+        model = lattice_lm.PieceModel.from_pieces([data, b"in"])
+        spell = lambda m: m.spell(np.frombuffer(data, np.uint8), np.array([len(data)]))[0][0]
+        assert spell(model) > spell(short) + 10
+        assert spell(model) >= model.log_p.max() + math.log(model.stop)
+
+
 def test_model_beats_plain_spelling_on_held_out_documents(spark, sf01):
     """The add-one score gives each unknown word one slot's mass; a fair rival must still spell that word out."""
     rows = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text").collect()
