@@ -53,10 +53,10 @@ def duplicate_groups(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """Which row of each group of equal texts stays.
 
     Returns one row per input row: ``doc_id``, ``keep_id``, ``group_size``,
-    ``kept``, ``text_sha256`` and ``same_rows``.  The longest original text
-    stays, then the smallest ``doc_id`` (nulls last).  When a row is repeated
-    with its ``doc_id``, exactly one of the repeats is ``kept``, and
-    ``same_rows`` tells how many there are.  An empty table gives an empty result.
+    ``kept``, ``text_sha256``, ``same_rows`` and ``keep_chars``.  The longest original
+    text stays (it has ``keep_chars`` code points), then the smallest ``doc_id`` (nulls
+    last).  When a row is repeated with its ``doc_id``, exactly one of the repeats is
+    ``kept``, and ``same_rows`` tells how many there are.  An empty table gives an empty result.
     """
     spark = docs.sparkSession
     path = fresh_folder(spark, "digests")
@@ -80,15 +80,16 @@ def duplicate_groups(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     return often.unionByName(rest).select(
         "doc_id", F.col("first.doc_id").alias("keep_id"), "group_size",
         (F.col("_row") == F.col("first.row")).alias("kept"), F.col("_digest").alias("text_sha256"),
-        F.col("first.same").alias("same_rows"))
+        F.col("first.same").alias("same_rows"), (-F.col("first.chars")).alias("keep_chars"))
 
 
 def drop_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns."""
     stay = (duplicate_groups(docs, counters).filter("kept")
-            .select(F.col("doc_id").alias("_keep"), F.col("text_sha256").alias("_sha"), "same_rows"))
+            .select(F.col("doc_id").alias("_keep"), F.col("text_sha256").alias("_sha"), "keep_chars", "same_rows"))
     rows = digested(docs)
-    rows = rows.join(stay, rows["doc_id"].eqNullSafe(stay["_keep"]) & (rows["_digest"] == stay["_sha"]))
+    rows = rows.join(stay, rows["doc_id"].eqNullSafe(stay["_keep"]) & (rows["_digest"] == stay["_sha"])
+                     & (rows["_chars"] == stay["keep_chars"]))
     once = rows.filter("same_rows = 1")
     repeated = rows.filter("same_rows > 1").dropDuplicates(["doc_id", "_digest"])
     return once.unionByName(repeated).select(*[rows[f"`{c}`"] for c in docs.columns])
@@ -96,4 +97,4 @@ def drop_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
 
 def exact_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the copy that stands for it."""
-    return duplicate_groups(read_documents(spark, folder)).drop("same_rows")
+    return duplicate_groups(read_documents(spark, folder)).drop("same_rows", "keep_chars")

@@ -8,7 +8,6 @@ A temperature fitted on rows set aside makes the probabilities honest.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,7 +27,6 @@ SCALE = 100.0
 UNKNOWN = "und"
 SHARES = 64
 _PARTS = 64
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -110,7 +108,7 @@ class LanguageModel:
         for k in range(len(self.languages) if some.any() else 0):
             scores[some, k] = np.add.reduceat(weighted[:, k][features], offsets[:-1][some], dtype=np.float64) / sizes[some]
         chances = softmax(scores / self.temperature)
-        known = np.array([bool(t and _LETTER.search(t)) for t in texts], bool) & bool(self.languages)
+        known = np.array([any(map(str.isalpha, t or "")) for t in texts], bool) & bool(self.languages)
         best = chances.argmax(1) if self.languages else np.zeros(len(texts), int)
         return ([self.languages[b] if k else UNKNOWN for b, k in zip(best, known)],
                 np.where(known, chances.max(1, initial=0), 0.0))

@@ -1,17 +1,19 @@
 """Packing documents into training sequences of several permitted lengths.
 
-Each task packs its share of the documents, one sequence after the other.  For
-every permitted length that holds the longest document left, a trial best fit
-shows what the documents left would fill of it; the length that costs least for
-each token placed is taken.  So a sequence always has the smallest permitted
-length that holds its contents: a longer one would cost more for the same tokens.
+Each task packs its share of the documents by best fit, longest first: a document
+goes into the open sequence with the least room that holds it.  When none does, a
+new sequence is opened.  For every permitted length that holds the document, a
+trial shows what the documents left would fill of it, and the length that costs
+least for each token placed is taken.  In the end every sequence is cut down to
+the smallest permitted length that holds its contents.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
-from collections import Counter
+from bisect import bisect_left, bisect_right, insort
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
+from heapq import heappop, heappush
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -26,36 +28,49 @@ SEQUENCE_COST = 16
 
 
 def best_fit(sizes: Sequence[int], lengths: Sequence[int] = LENGTHS) -> tuple[list[int], list[int], list[int]]:
-    """Bin and offset of every item, and the length of every bin; ``sizes`` must fall."""
+    """Bin and offset of every item, and the length of every bin; ``sizes`` must fall.
+
+    Of bins with equal room, the one opened first takes the item.
+    """
     lengths = sorted(lengths)
     left = Counter(sizes)  # items still to be placed, by size
     kinds = sorted(left)
-    following = {size: i for i, size in reversed(list(enumerate(sizes)))}  # the next item of each size
-    bins, offsets, ends = [0] * len(sizes), [0] * len(sizes), []
-
-    def fill(room: int) -> list[tuple[int, int]]:
-        """Sizes and numbers of the items that best fit puts into an empty bin."""
-        taken, at = [], len(kinds)
+    least = kinds[0] if kinds else 0
+    rooms: list[int] = []  # of the open bins, each once, in rising order
+    open_bins: dict[int, list[int]] = defaultdict(list)
+    bins, offsets, used = [], [], []
+
+    def filled(room: int) -> int:
+        """Tokens that best fit puts into an empty bin."""
+        start, at = room, len(kinds)
         while at := bisect_right(kinds, room, 0, at):
             at -= 1
-            taken.append((kinds[at], min(left[kinds[at]], room // kinds[at])))
-            room -= kinds[at] * taken[-1][1]
-        return taken
-
-    while kinds:
-        trials = [(c, fill(c)) for c in lengths if c >= kinds[-1]]
-        length, taken = min(trials, key=lambda t: (t[0] + SEQUENCE_COST) / sum(size * n for size, n in t[1]))
-        used = 0
-        for size, n in taken:
-            for i in range(following[size], following[size] + n):
-                bins[i], offsets[i] = len(ends), used
-                used += size
-            following[size] += n
-            left[size] -= n
-            if not left[size]:
-                kinds.pop(bisect_left(kinds, size))
-        ends.append(length)
-    return bins, offsets, ends
+            room -= kinds[at] * min(left[kinds[at]], room // kinds[at])
+        return start - room
+
+    for size in sizes:
+        at = bisect_left(rooms, size)
+        if at < len(rooms):
+            room = rooms[at]
+            number = heappop(open_bins[room])
+            if not open_bins[room]:
+                rooms.pop(at)
+        else:
+            room = min((c for c in lengths if c >= size), key=lambda c: (c + SEQUENCE_COST) / filled(c))
+            number = len(used)
+            used.append(0)
+        bins.append(number)
+        offsets.append(used[number])
+        used[number] += size
+        room -= size
+        if room >= least:
+            if not open_bins[room]:
+                insort(rooms, room)
+            heappush(open_bins[room], number)
+        left[size] -= 1
+        if not left[size]:
+            kinds.pop()
+    return bins, offsets, [lengths[bisect_left(lengths, n)] for n in used]
 
 
 def pack(items: DataFrame, lengths: Sequence[int] = LENGTHS, partitions: int | None = None) -> DataFrame:

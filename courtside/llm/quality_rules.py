@@ -19,6 +19,8 @@ SYMBOLS = "[#*$%&|<>]"
 BOILERPLATE = ("licensed under", "all rights reserved", "terms of use", "terms of service", "privacy policy",
                "cookie policy", "use cookies", "enable javascript", "lorem ipsum", "sign up for", "log in to",
                "subscribe to our", "click here", "skip to content", "share on facebook")
+#: Longer lines are prose that mentions such a phrase.
+MAX_BOILERPLATE_WORDS = 30
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 #: Symbols or doubled exclamation marks a line may hold for each ten words.
@@ -65,7 +67,7 @@ def good_line(line: Column) -> Column:
     marks = F.regexp_count(line, F.lit(SYMBOLS + "|!!"))
     shouted = (line == F.upper(line)) & (line != F.lower(line)) & (words >= 3)
     menu = ~line.rlike(r"[.!?:;,\"')\]。！？…»”]") & (words >= 3) & line.rlike(r"[|›»•·>/]")
-    boilerplate = F.lower(line).rlike("|".join(BOILERPLATE))
+    boilerplate = (words <= MAX_BOILERPLATE_WORDS) & F.lower(line).rlike("|".join(BOILERPLATE))
     return ~((marks * 10 > words * MAX_MARKS_PER_TEN_WORDS) | shouted | menu | boilerplate)
 
 

@@ -203,7 +203,7 @@ def _candidates(docs: DataFrame, path: str) -> None:
         sizes = np.diff(np.append(starts, len(marks)))
         least = np.repeat(ids[starts], sizes)
         pairs = np.unique(np.column_stack([ids, least])[ids != least], axis=0)
-        yield pa.record_batch([pa.array(["pair"] * len(pairs)), pa.array(pairs[:, 0]), pa.array(pairs[:, 1]),
+        yield pa.record_batch([pa.array(["pair"] * len(pairs), pa.string()), pa.array(pairs[:, 0]), pa.array(pairs[:, 1]),
                                *[pa.nulls(len(pairs), pa.binary())] * 2], ["kind", "a", "b", "data", "fine"])
         groups = {np.unique(ids[s:s + n]).tobytes() for s, n in zip(starts[sizes > 2].tolist(), sizes[sizes > 2].tolist())}
         groups = [g for g in groups if len(g) > 16]

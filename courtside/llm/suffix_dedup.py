@@ -22,12 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm.text import (blocks, hash_sums, gather_runs, mix, read_documents, shuffle_partitions, texts_of,
-                                utf8_buffer)
+from courtside.llm.text import (blocks, eight_bytes, gather_runs, mix, range_hashes, read_documents,
+                                shuffle_partitions, texts_of, utf8_buffer)
 from courtside.session import fresh_folder
 
 LENGTH = 100
-#: Bytes of the short strings whose smallest hash names a window.
+#: Bytes of the short strings whose smallest hash names a window: 16 + 16 + 8, as they are hashed.
 ANCHOR = 40
 #: Most windows in one run; longer ones (of periodic text) are cut.
 RUN = 4096
@@ -35,17 +35,33 @@ RUN = 4096
 CROWDED = 4096
 
 _NO_ID = -(1 << 63)
+_STEPS = mix(np.arange(1, 5, dtype=np.uint64)) | np.uint64(1)
 _RUN = np.dtype([("key", "<u8"), ("content", "<u8"), ("doc", "<i8"), ("version", "<u4"), ("start", "<u4"), ("n", "<u2"),
                  ("periodic", "?")])
 
 
+def anchor_hashes(data: np.ndarray) -> np.ndarray:
+    """Hash of the ``ANCHOR`` bytes from every place that has as many."""
+    eight = eight_bytes(data) * _STEPS[0]
+    eight ^= eight >> np.uint64(32)
+    sixteen = eight[:-8] * _STEPS[1]
+    sixteen += eight[8:]
+    out = sixteen[:len(data) - ANCHOR + 1] * _STEPS[2]
+    out += sixteen[16:16 + len(out)]
+    out *= _STEPS[3]
+    out += eight[32:32 + len(out)]
+    out ^= out >> np.uint64(32)
+    out *= _STEPS[0]
+    out ^= out >> np.uint64(29)
+    return out
+
+
 def window_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """Every run of windows with one key: key, content hash, first byte, windows, and whether it may repeat itself."""
     n, width = len(data) - LENGTH + 1, LENGTH - ANCHOR + 1
     if n <= 0:
         return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 2 + (np.zeros(0, bool),)
-    total, down = hash_sums(data)
-    least = anchors = mix((total[ANCHOR:] - total[:-ANCHOR]) * down[:len(data) - ANCHOR + 1])
+    least = anchors = anchor_hashes(data)
     span = 1
     while 2 * span <= width:
         least = np.minimum(least[:-span], least[span:])
@@ -73,7 +89,7 @@ def window_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]
     near = np.lib.stride_tricks.sliding_window_view(short, 2 * width - 1)[starts] == key.astype(np.uint32)[:, None]
     near &= np.arange(2 * width - 1) < (sizes + width - 1)[:, None]
     periodic = (sizes > width) | (near.sum(1) > 1)
-    return key, mix((total[starts + sizes + LENGTH - 1] - total[starts]) * down[starts]), starts, sizes, periodic
+    return key, range_hashes(data, starts, starts + sizes + LENGTH - 1), starts, sizes, periodic
 
 
 def sort_suffixes(text: np.ndarray) -> np.ndarray:
@@ -275,10 +291,9 @@ def _sort_open_runs(docs: DataFrame, runs: DataFrame, partitions: int) -> DataFr
                 single = np.repeat(crowded, times)
                 row, start, n, key = (np.repeat(v, times) for v in (row, start, n, key))
                 start, n = start + place, np.where(single, 1, n)
-                total, down = hash_sums(data)
                 at = (offsets[row] + start)[single]
                 key = key.copy()
-                key[single] = mix((total[at + LENGTH] - total[at]) * down[at])
+                key[single] = range_hashes(data, at, at + LENGTH)
             out = np.zeros(len(row), _RUN)
             out["key"], out["start"], out["n"] = key, start, n
             out["doc"], out["version"] = block.column("doc").to_numpy()[row], block.column("version").to_numpy()[row]
@@ -302,10 +317,11 @@ def _sort_open_runs(docs: DataFrame, runs: DataFrame, partitions: int) -> DataFr
             .repartitionById(partitions, F.col("part")).mapInArrow(compare, _SCHEMA))
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
     """``docs`` with ``_rest`` (the bytes that stay), ``_n_removed`` and ``_n_spans``.
 
-    The first occurrence, by ``doc_id`` and place, stays whole.  Strings are
+    With ``as_text`` the rest is a string; a cut may fall inside a character, whose
+    stray bytes then go too.  The first occurrence, by ``doc_id`` and place, stays whole.  Strings are
     judged on the texts as given.  A null text counts as empty, a null
     ``doc_id`` comes before all others, rows that repeat a ``doc_id`` with
     another text follow each other by checksum, and equal rows are one document.
@@ -337,36 +353,27 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             opens[heads] = gone[heads]
             removed, spans = (np.concatenate([[0], np.cumsum(x)]) for x in (gone, opens))
             rest = [data[a:b][~gone[a:b]].tobytes() for a, b in zip(offsets, offsets[1:])]
-            yield pa.record_batch([block.column("own"), pa.array(rest, pa.binary()),
+            rest = pa.array([r.decode("utf-8", "ignore") for r in rest] if as_text else rest, pa.string() if as_text else pa.binary())
+            yield pa.record_batch([block.column("own"), rest,
                                    pa.array(removed[offsets[1:]] - removed[offsets[:-1]]),
                                    pa.array(spans[offsets[1:]] - spans[offsets[:-1]])],
                                   ["own", "_rest", "_n_removed", "_n_spans"])
 
     ids = late.select("doc", "version").distinct()
-    own_type = docs.schema["own"].dataType.simpleString()
+    own_type, kind = docs.schema["own"].dataType.simpleString(), "string" if as_text else "binary"
     cut = (texts_of(docs, ids, ["doc", "version"]).join(_per_document(late), ["doc", "version"])
-           .select("text", "runs", "own").mapInArrow(remove, f"own {own_type}, _rest binary, _n_removed long, _n_spans long"))
+           .select("text", "runs", "own").mapInArrow(remove, f"own {own_type}, _rest {kind}, _n_removed long, _n_spans long"))
     whole = texts_of(docs, ids, ["doc", "version"], "left_anti").select(
-        "own", F.col("text").cast("binary").alias("_rest"), F.lit(0).cast("long").alias("_n_removed"),
+        "own", F.col("text").cast(kind).alias("_rest"), F.lit(0).cast("long").alias("_n_removed"),
         F.lit(0).cast("long").alias("_n_spans"))
     rest = cut.unionByName(whole)
     return rest.select(*[F.col(f"own.`{c}`") for c in columns if c != "text"], "_rest", "_n_removed", "_n_spans")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated passages cut out of their texts; texts of which nothing stays go.
-
-    A cut may fall inside a character; its stray bytes go too.
-    """
-    columns = docs.columns
-
-    def to_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = pa.array([raw.decode("utf-8", "ignore") for raw in batch.column("_rest").to_pylist()], pa.string())
-            yield pa.record_batch([texts if c == "text" else batch.column(c) for c in columns], columns)
-
-    rest = remove_repeats(docs).filter((F.octet_length("_rest") > 0) | (F.col("_n_removed") == 0))
-    return rest.mapInArrow(to_text, docs.schema)
+    """``docs`` with repeated passages cut out of their texts; texts of which nothing stays go."""
+    rest = remove_repeats(docs, as_text=True).filter((F.octet_length("_rest") > 0) | (F.col("_n_removed") == 0))
+    return rest.select(*[F.col("_rest").alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns])
 
 
 def repeated_passage_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ NumPy passes and no per-word Python.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +21,12 @@ BLOCK_BYTES = 2 << 20
 #: Ids that a join may broadcast.
 BROADCAST_IDS = 1_000_000
 
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-_BYTE_VALUES = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, 256, dtype=np.uint64)
+#: Byte ranges above this size are hashed by a digest.
+DIGEST_BYTES = 256
+
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+#: Masks that keep the first 0 to 8 bytes of a little-endian number.
+_FIRST_BYTES = np.array([(1 << 8 * i) - 1 for i in range(9)], np.uint64)
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[list(SPACE_CHARS.encode())] = True
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -83,21 +86,6 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, ends
 
 
-@lru_cache(1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    out = []
-    for base in (_BASE, _BASE_INVERSE):
-        steps = np.full(size, base, np.uint64)
-        steps[0] = 1
-        out.append(np.multiply.accumulate(steps))
-    return out[0], out[1]
-
-
-def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse modulo 2**64, at least ``size`` of them."""
-    return _powers(1 << max(21, int(size).bit_length()))
-
-
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (the splitmix64 finaliser)."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -105,21 +93,31 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def hash_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Running sums and inverse powers: ``mix((sums[end] - sums[start]) * inverse[start])`` is a range's hash."""
-    up, down = powers(len(data) + 1)
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * up[:len(data)], out=total[1:])
-    return total, down
+def eight_bytes(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from every place of ``data`` (and the one behind it) as one number; zeros follow the end."""
+    return np.ndarray((len(data) + 1,), "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
 
 
 def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
-    """A 64-bit hash of each byte range; equal bytes give equal hashes wherever they lie."""
-    up, down = powers(len(data) + 1)
-    total = np.zeros(len(data) + 1, np.uint64)
-    values = _BYTE_VALUES[_LOWER] if lower else _BYTE_VALUES
-    np.cumsum(values[data] * up[:len(data)], out=total[1:])
-    return mix((total[ends] - total[starts]) * down[starts])
+    """A 64-bit hash of each byte range; equal bytes give equal hashes wherever they lie.
+
+    Eight bytes at a time are mixed in.  Ranges over ``DIGEST_BYTES``, which are
+    rare, get the start of a BLAKE2 digest instead.
+    """
+    data = _LOWER[data] if lower else data
+    wide, left = eight_bytes(data), ends - starts
+    out = mix((wide[starts] & _FIRST_BYTES[np.minimum(left, 8)]) + left.astype(np.uint64) * _ODD)
+    more = np.flatnonzero(left > 8)
+    for at in range(8, DIGEST_BYTES, 8):
+        if not len(more):
+            return out
+        rest = left[more] - at
+        out[more] = mix(out[more] * _ODD + (wide[starts[more] + at] & _FIRST_BYTES[np.minimum(rest, 8)]))
+        more = more[rest > 8]
+    for i in more.tolist():
+        digest = blake2b(data[starts[i]:ends[i]], digest_size=8).digest()
+        out[i] = int.from_bytes(digest, "little")
+    return out
 
 
 def lower_ascii(data: np.ndarray) -> np.ndarray:

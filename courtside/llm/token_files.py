@@ -17,6 +17,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.llm.bpe import read_vocabulary
-from courtside.llm.text import (SPACE_CHARS, DistinctEncoder, blocks, gather_runs, read_documents,
+from courtside.llm.text import (SPACE_CHARS, blocks, distinct_ranges, gather_runs, read_documents,
                                 shuffle_partitions, utf8_buffer, word_bounds)
 from courtside.session import fresh_folder
 
@@ -169,6 +170,38 @@ def piece_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+class PieceIds:
+    """Ids of distinct pieces in one flat array, worked out once and remembered for up to ``limit`` pieces."""
+
+    def __init__(self, encode, limit: int = 600_000):
+        """``encode`` turns a list of strings into a list of id lists."""
+        self._encode, self._limit = encode, limit
+        self._forget()
+
+    def _forget(self) -> None:
+        self._known: dict[int, int] = {}
+        self._ids, self._starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def __call__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces, one after the other, and the number of ids of each."""
+        if len(self._known) > self._limit:
+            self._forget()
+        hashes, first, place = distinct_ranges(data, starts, ends)
+        hashes, known = hashes.tolist(), self._known
+        new = [i for i, h in enumerate(hashes) if h not in known]
+        if new:
+            raw = data.tobytes()
+            spans = zip(starts[first[new]].tolist(), ends[first[new]].tolist())
+            found = self._encode([raw[s:e].decode("utf-8", "replace") for s, e in spans])
+            known.update(zip([hashes[i] for i in new], range(len(known), len(known) + len(new))))
+            more = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
+            self._starts = np.concatenate([self._starts, self._starts[-1] + more])
+            self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(found), np.uint32, int(more[-1]))])
+        piece = np.fromiter(map(known.__getitem__, hashes), np.int64, len(hashes))[place]
+        lengths = self._starts[piece + 1] - self._starts[piece]
+        return gather_runs(self._ids, self._starts[piece], lengths), lengths
+
+
 class TextEncoder:
     """Encodes blocks of texts with a byte-level vocabulary of the tokenizers library."""
 
@@ -179,22 +212,17 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._pieces = DistinctEncoder(self._encode)
+        self._pieces = PieceIds(self._encode)
         self._end = np.array([end_id], np.uint32)
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, np.uint32).tobytes()
-                for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, each text closed by the end id, and the number of ids of each."""
         data, offsets = utf8_buffer(texts)
         cuts = piece_bounds(data, offsets)
-        known, place = self._pieces(data, cuts[:-1], cuts[1:])
-        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
-        values = np.frombuffer(b"".join(known), np.uint32)
-        lengths = sizes[place]
-        ids = gather_runs(values, (np.cumsum(sizes) - sizes)[place], lengths)
+        ids, lengths = self._pieces(data, cuts[:-1], cuts[1:])
         before = np.concatenate([[0], np.cumsum(lengths)])[np.searchsorted(cuts, offsets)]
         raw = data.tobytes()
         parts = []
@@ -202,7 +230,7 @@ class TextEncoder:
         for i in range(len(texts)):
             own = ids[before[i]:before[i + 1]]
             if i in whole:
-                own = np.frombuffer(self._encode([raw[offsets[i]:offsets[i + 1]].decode()])[0], np.uint32)
+                own = np.array(self._encode([raw[offsets[i]:offsets[i + 1]].decode()])[0], np.uint32)
             parts += [own, self._end]
         return np.concatenate(parts), np.fromiter(map(len, parts), np.int64, len(parts)).reshape(-1, 2).sum(1)
 

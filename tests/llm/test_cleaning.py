@@ -71,3 +71,15 @@ def test_frequent_values_are_found(spark):
     df = spark.range(3000).selectExpr("case when id % 3 = 0 then 'often' else cast(id as string) end v").repartition(5)
     assert "often" in exact_dedup.frequent_values(df, "v", 8)
     assert len(exact_dedup.frequent_values(df, "v", 8)) <= 8
+
+
+def test_equal_texts_with_one_id_leave_one_row(spark):
+    docs = spark.createDataFrame([(1, "a b"), (1, "a   b"), (2, "ab"), (3, "c"), (3, "c")], "doc_id long, text string")
+    rows = exact_dedup.drop_duplicates(docs).collect()
+    assert sorted(map(tuple, rows)) == [(1, "a   b"), (3, "c")]
+
+
+def test_a_long_line_may_mention_a_boilerplate_phrase(spark):
+    article = "This report tells how a privacy policy is written: " + ", ".join(f"step{i} follows step{i - 1}" for i in range(60)) + "."
+    docs = spark.createDataFrame([(1, article), (2, article + "\nRead our privacy policy.")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in quality_rules.clean_documents(docs).collect()} == {1: article, 2: article}

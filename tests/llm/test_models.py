@@ -26,6 +26,7 @@ def test_language_of_odd_rows(spark):
     model = language.train(docs)
     got = language.identify(docs, model).collect()
     assert len(got) == docs.count() and {r.lang_pred for r in got} == {"en", "und"}
+    assert model.predict(["½ ² 12 _", "½ a"])[0] == ["und", "en"]
     assert language.identify(docs, language.train(docs.limit(0))).select("lang_pred").distinct().collect() == [("und",)]
 
 

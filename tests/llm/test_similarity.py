@@ -79,3 +79,14 @@ def test_similar_sets_share_a_signature():
             two = np.sort(np.concatenate([pool[spare:size], pool[size:size + spare]]))
             marks, owner = similarity_join.signatures(np.concatenate([one, two]), np.array([0, size, 2 * size]))
             assert set(marks[owner == 0]) & set(marks[owner == 1])
+
+
+def test_unrelated_documents_over_many_partitions(spark):
+    docs = spark.createDataFrame([(i, " ".join(f"w{i}x{j}" for j in range(20))) for i in range(300)], "doc_id long, text string")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        rows = similarity_join.near_duplicates(docs).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sorted(map(tuple, rows)) == [(i, 16, i) for i in range(300)]

@@ -64,6 +64,8 @@ def test_crowded_keys_are_split(spark):
 
 def test_texts_without_repeats(spark):
     docs = odd_documents(spark)
+    want = [(r.doc_id, r.words, bytes(r._rest).decode("utf-8", "ignore")) for r in suffix_dedup.remove_repeats(docs).collect()
+            if r._rest or not r._n_removed]
     rest = suffix_dedup.without_repeats(docs)
     assert rest.columns == docs.columns
-    assert rest.filter("text is not null").count() > 0
+    assert Counter((r.doc_id, r.words, r.text) for r in rest.collect()) == Counter(want)

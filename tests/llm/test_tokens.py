@@ -69,3 +69,24 @@ def test_packing_opens_long_sequences_for_items_over_half_of_the_shortest():
     assert sum(sizes) / sum(ends) > 0.9
     assert len(set(zip(bins, offsets))) == 300
     assert all(at % 1100 == 0 and at + 1100 <= ends[b] for b, at in zip(bins, offsets))
+
+
+def _textbook_best_fit(sizes, length):
+    rooms, bins = [], []
+    for size in sizes:
+        fitting = [(room, i) for i, room in enumerate(rooms) if room >= size]
+        if not fitting:
+            rooms.append(length)
+        at = min(fitting)[1] if fitting else len(rooms) - 1
+        rooms[at] -= size
+        bins.append(at)
+    return bins
+
+
+def test_packing_with_one_length_is_best_fit():
+    rng = np.random.default_rng(8)
+    for _ in range(200):
+        sizes = sorted(rng.integers(1, 60, rng.integers(1, 80)).tolist(), reverse=True)
+        bins, _, ends = packing.best_fit(sizes, (100,))
+        assert bins == _textbook_best_fit(sizes, 100)
+        assert set(ends) == {100}
