@@ -204,7 +204,7 @@ def dense_positions(rows: DataFrame, *order_cols: str, name: str = "Position") -
               .withColumns({"_split": F.spark_partition_id(), "_mono": F.monotonically_increasing_id()}))
     path = fresh_folder(spark, "positions")
     ranged.write.parquet(path)
-    return number_tagged(spark.read.parquet(path), ["_split"]).drop("_split").withColumnRenamed("RowSeq", name)
+    return number_tagged(spark.read.parquet(path), ["_split"], name).drop("_split")
 
 
 class SubmissionMismatch(ValueError):

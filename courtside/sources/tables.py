@@ -63,7 +63,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_file_rows(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table and number its rows in stored order (``RowSeq`` from 1).
+    """Read a table and number its rows in stored order (``RowSeq`` from 1); columns that are not declared are kept.
 
     The number comes from the file name, the split start and the position in
     the split, so it is exact for any number of files and splits, without
@@ -73,12 +73,17 @@ def read_file_rows(spark: SparkSession, folder: str, name: str) -> DataFrame:
     df = (spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
           .withColumn("_file", F.col("_metadata.file_path"))
           .withColumn("_start", F.col("_metadata.file_block_start")))
-    df = validate_columns(df, StructType.fromDDL(TABLE_SCHEMAS[name] + ", _file string, _start bigint"), name)
+    declared = StructType.fromDDL(TABLE_SCHEMAS[name])
+    known = {f.name.lower() for f in declared.fields} | {"rowseq"}
+    for field in df.schema.fields:
+        if field.name.lower() not in known:
+            declared = declared.add(field)
+    df = validate_columns(df, declared, name)
     return number_rows(df, ["_file", "_start"]).drop("_file", "_start")
 
 
-def number_rows(df: DataFrame, split_cols: list[str]) -> DataFrame:
-    """Add a dense ``RowSeq`` (from 1) in (split columns, in-split order) order.
+def number_rows(df: DataFrame, split_cols: list[str], name: str = "RowSeq") -> DataFrame:
+    """Add a dense number ``name`` (from 1) in (split columns, in-split order) order.
 
     ``monotonically_increasing_id`` orders rows inside a task; per-split row
     counts (one small row per split) give each split's offset through a
@@ -86,10 +91,10 @@ def number_rows(df: DataFrame, split_cols: list[str]) -> DataFrame:
     offsets table has one row per split, so adaptive execution broadcasts it
     when its measured size allows.
     """
-    return number_tagged(df.withColumn("_mono", F.monotonically_increasing_id()), split_cols)
+    return number_tagged(df.withColumn("_mono", F.monotonically_increasing_id()), split_cols, name)
 
 
-def number_tagged(tagged: DataFrame, split_cols: list[str]) -> DataFrame:
+def number_tagged(tagged: DataFrame, split_cols: list[str], name: str = "RowSeq") -> DataFrame:
     """``number_rows`` for rows that already carry their increasing id as ``_mono``."""
     from pyspark.sql import Window
 
@@ -97,5 +102,5 @@ def number_tagged(tagged: DataFrame, split_cols: list[str]) -> DataFrame:
     w = Window.orderBy(*split_cols).rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(*split_cols, "_lo", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
     return (tagged.join(offsets, split_cols)
-            .withColumn("RowSeq", F.col("_off") + (F.col("_mono") - F.col("_lo")) + 1)
+            .withColumn(name, F.col("_off") + (F.col("_mono") - F.col("_lo")) + 1)
             .drop("_mono", "_lo", "_off"))
