@@ -249,3 +249,30 @@ def verify_submissions(generated: DataFrame, reference: DataFrame) -> DataFrame:
         [tuple(values.values())],
         "Rows bigint, MaxAbsDiff double, MeanAbsDiff double, MissingPreds bigint, "
         "ExactMatch boolean, FingerprintG string, FingerprintR string")
+
+
+def file_report(headers: DataFrame, rows: DataFrame, reference: str) -> DataFrame:
+    """How each file compares with the reference: column names, then row count, then IDs by position, then values.
+
+    ``headers`` has ``File``, ``Header`` and ``Rows`` of every file; ``rows`` has ``File``,
+    ``Position``, ``ID`` and ``Pred`` of those with the reference's header.
+    """
+    own = headers.filter(F.col("File") == reference).first()
+    length = rows.filter(F.col("File") == reference).count()
+    theirs = rows.filter(F.col("File") == reference).select("Position", F.col("ID").alias("_id"), F.col("Pred").alias("_pred"))
+    others = rows.filter(F.col("File") != reference).join(theirs, "Position", "left")
+    both = _present("Pred") & _present("_pred")
+    apart = F.when(both, F.abs(F.col("Pred") - F.col("_pred")))
+    found = others.groupBy("File").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(~F.col("ID").eqNullSafe(F.col("_id"))).alias("_moved"),
+        F.max(apart).alias("_max"), F.avg(apart).alias("_mean"),
+        F.bool_and(F.coalesce(both & (F.col("Pred") == F.col("_pred")), F.lit(False))).alias("_exact"))
+    report = headers.filter(F.col("File") != reference).join(found, "File", "left")
+    n = F.coalesce("_n", F.lit(0).cast("long"))
+    status = (F.when(~F.col("Header").eqNullSafe(F.lit(own.Header)), "columns").when(n != length, "rows")
+              .when(F.coalesce("_moved", F.lit(0)) > 0, "ids").otherwise("ok"))
+    ok = lambda c: F.when(F.col("Status") == "ok", c)
+    return report.withColumn("Status", status).select(
+        F.col("File").alias("SubmissionID"), F.when(F.col("Status") == "columns", F.col("Rows")).otherwise(n).alias("Rows"), "Status",
+        ok(F.col("_max")).alias("MaxAbsDiff"), ok(F.col("_mean")).alias("MeanAbsDiff"),
+        ok(F.coalesce("_exact", F.lit(True))).alias("ExactMatch"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtside.operators import context, efficiency, features, ratings, rankings, seeds, team_stats
 from courtside.plans.inputs import Inputs
+from courtside.session import fresh_folder
 
 
 def game_efficiency(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,14 +72,14 @@ def team_feature_build(spark: SparkSession, folder: str, output: str | None = No
                        reject_duplicate_keys: bool = False) -> DataFrame:
     """Full per-team-season feature table with gap fills.
 
-    With ``output`` the table is written there (Parquet, partitioned by
-    League and Season) and returned as read back.  ``reject_duplicate_keys``
+    The table is written to ``output``, or to a new folder below the checkpoint
+    root, and returned as read back.
+    ``reject_duplicate_keys``
     fails the build when a team-season has several seed or conference rows.
     """
     inp = Inputs(spark, folder)
     table = features.team_feature_table(inp.stored_games(), inp.seeds, inp.conferences, inp.ordinals,
                                         reject_duplicate_keys=reject_duplicate_keys)
-    if output is None:
-        return table
-    table.repartition("League", "Season").write.mode("overwrite").partitionBy("League", "Season").parquet(output)
-    return spark.read.parquet(output).select(*table.columns)
+    path = output or fresh_folder(spark, "feature-table")
+    table.write.parquet(path)
+    return spark.read.parquet(path)

@@ -31,9 +31,9 @@ def game_results_ingest(spark: SparkSession, folder: str, output: str | None = N
     out = output or fresh_folder(spark, "ingest")
     I.write_current_table(inp.raw_games, f"{out}/current")
     cur = I.read_current_table(spark, f"{out}/current")
-    I.quarantined(cur).write.mode("overwrite").parquet(f"{out}/quarantine")
-    I.feed_counts(inp.raw_games).write.mode("overwrite").parquet(f"{out}/counts")
-    I.clean_games(cur).write.mode("overwrite").parquet(f"{out}/clean")
+    I.quarantined(cur).write.parquet(f"{out}/quarantine")
+    I.feed_counts(inp.raw_games).write.parquet(f"{out}/counts")
+    I.clean_games(cur).write.parquet(f"{out}/clean")
     return spark.read.parquet(f"{out}/clean")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtside.operators import rankings, ratings, reports, seeds, team_stats
 from courtside.plans.inputs import Inputs
+from courtside.session import fresh_folder
 
 
 def head_to_head_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,9 +96,14 @@ def game_duplicate_audit(spark: SparkSession, folder: str) -> DataFrame:
     return reports.game_duplicate_audit(Inputs(spark, folder).raw_games)
 
 
-def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Arrival delays of game rows per league-season."""
+def late_arrival_report(spark: SparkSession, folder: str, flagged: str | None = None) -> DataFrame:
+    """Arrival delays of game rows per league-season.
+
+    Rows whose league-season has no calendar go to ``flagged``, or to a new folder
+    below the checkpoint root, as their delay is unknown.
+    """
     inp = Inputs(spark, folder)
+    reports.rows_missing_calendar(inp.raw_games, inp.calendar).write.parquet(flagged or fresh_folder(spark, "no-calendar"))
     return reports.late_arrival_report(inp.raw_games, inp.calendar)
 
 

@@ -29,6 +29,8 @@ TABLE_SCHEMAS: dict[str, str] = {
                       "TeamID bigint, OrdinalRank int"),
     "season_calendar": ("League string, Season int, DayZero date, RegionW string, "
                         "RegionX string, RegionY string, RegionZ string"),
+    "tourney_slots": ("League string, Season int, Slot string, Round int, StrongSeed string, "
+                      "WeakSeed string"),
     "matchup_requests": "ID string, Pred double",
     "submission_rows": "SubmissionID string, RowSeq bigint, ID string, Pred double",
 }
