@@ -96,6 +96,22 @@ class WordBpe:
         return [i for i in ids if i is not None]
 
 
+@lru_cache(1)
+def word_encoder(vocabulary: str) -> DistinctEncoder:
+    """The process's encoder of words into ids and strings, which later tasks reuse with all the words that it knows.
+
+    No token spans white space, so a text's tokens are those of its words.
+    """
+    bpe = WordBpe(vocabulary)
+
+    def both(words: list[str]) -> list[tuple[bytes, bytes]]:
+        encoded = [bpe.encode(w) for w in words]
+        return [("".join(f" {i}" for i in ids).encode(), "".join(f" {bpe.strings[i]}" for i in ids).encode())
+                for ids in encoded]
+
+    return DistinctEncoder(both)
+
+
 def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Encode and decode every whole text with the vocabulary file's JSON text.
 
@@ -106,15 +122,7 @@ def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = WordBpe(shared.value)
-
-        def both(words: list[str]) -> list[tuple[bytes, bytes]]:
-            encoded = [bpe.encode(w) for w in words]
-            return [("".join(f" {i}" for i in ids).encode(), "".join(f" {bpe.strings[i]}" for i in ids).encode())
-                    for ids in encoded]
-
-        # No token spans white space, so a text's tokens are those of its words.
-        encoder = DistinctEncoder(both)
+        encoder = word_encoder(shared.value)
         for block in blocks(batches, 4 << 20):
             data, offsets = utf8_buffer(block.column("text"))
             starts, ends = word_bounds(data, offsets)

@@ -17,6 +17,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -235,6 +236,12 @@ class TextEncoder:
         return np.concatenate(parts), np.fromiter(map(len, parts), np.int64, len(parts)).reshape(-1, 2).sum(1)
 
 
+@lru_cache(1)
+def text_encoder(vocabulary: str, end_id: int) -> TextEncoder:
+    """The process's encoder, which later tasks reuse with all the pieces that it knows."""
+    return TextEncoder(vocabulary, end_id)
+
+
 def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int = 0) -> list[tuple[int, str, int, int]]:
     """Encode every text and write one shard file per task below ``folder``.
 
@@ -247,7 +254,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId()
-        encode, path, docs = TextEncoder(shared.value, end_id), f"{folder}/ids-{number:06d}.bin", 0
+        encode, path, docs = text_encoder(shared.value, end_id), f"{folder}/ids-{number:06d}.bin", 0
         writer = ShardWriter(path)
         for block in blocks(batches, 4 << 20):
             ids, lengths = encode(block.column("text"))
