@@ -45,6 +45,8 @@ class WordBpe:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.strings = {i: s for s, i in [*self.ids.items(), *self.special.items()]}
         self.end = spec["model"]["end_of_word_suffix"] or ""
+        # Ids of each byte inside a pre-token and at its end.
+        self.inner, self.final = ([self.ids.get(s + end) for s in byte_symbols()] for end in ("", self.end))
         self.merges = {}
         for rank, pair in enumerate(spec["model"]["merges"]):
             left, right = pair if isinstance(pair, list) else pair.split(" ")
@@ -54,6 +56,8 @@ class WordBpe:
             rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{WHITE_SPACE}\p{{L}}\p{{N}}]+")
 
     def encode(self, text: str) -> list[int]:
+        if text.isascii() and text.isalpha():  # a single pre-token
+            return self.merge(text.lower())
         ids: list[int] = []
         for part in self._special.split(text) if self._special else [text]:
             if part in self.special:
@@ -71,9 +75,8 @@ class WordBpe:
 
     def merge(self, token: str) -> list[int]:
         """Token ids of one pre-token."""
-        symbols = [byte_symbols()[b] for b in token.encode()]
-        symbols[-1] += self.end
-        ids: list[int | None] = [self.ids[s] for s in symbols]
+        raw = token.encode()
+        ids: list[int | None] = [*map(self.inner.__getitem__, raw[:-1]), self.final[raw[-1]]]
         after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
         merges, last = self.merges, len(ids)
         queue = [(merges[a, b][0], i, merges[a, b][1], a, b)
@@ -103,11 +106,14 @@ def word_encoder(vocabulary: str) -> DistinctEncoder:
     No token spans white space, so a text's tokens are those of its words.
     """
     bpe = WordBpe(vocabulary)
+    bpe.merge = lru_cache(300_000)(bpe.merge)  # words with different punctuation share it
+
+    numbers, strings = ({i: f" {s}".encode() for i, s in table} for table in (
+        ((i, i) for i in bpe.strings), bpe.strings.items()))
 
     def both(words: list[str]) -> list[tuple[bytes, bytes]]:
-        encoded = [bpe.encode(w) for w in words]
-        return [("".join(f" {i}" for i in ids).encode(), "".join(f" {bpe.strings[i]}" for i in ids).encode())
-                for ids in encoded]
+        encoded = map(bpe.encode, words)
+        return [(b"".join(map(numbers.__getitem__, ids)), b"".join(map(strings.__getitem__, ids))) for ids in encoded]
 
     return DistinctEncoder(both)
 

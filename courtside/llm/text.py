@@ -146,19 +146,23 @@ def gather_runs(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
 
 
 class DistinctEncoder:
-    """Encodes byte ranges, working out each distinct range once and remembering up to ``limit`` of them."""
+    """Encodes byte ranges, working out each distinct range once and remembering about ``limit`` of them.
+
+    When half as many are new, those not used since the last such time are forgotten.
+    """
 
     def __init__(self, encode, limit: int = 600_000):
         """``encode`` turns a list of strings into a list of byte strings."""
-        self._encode, self._limit, self._known = encode, limit, {}
+        self._encode, self._limit, self._known, self._older = encode, limit, {}, {}
 
     def __call__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[list[bytes], np.ndarray]:
         """The encoded distinct ranges, and for every range its place among them."""
-        if len(self._known) > self._limit:
-            self._known = {}
-        known = self._known
+        if len(self._known) > self._limit // 2:
+            self._known, self._older = {}, self._known
+        known, older = self._known, self._older
         hashes, first, place = distinct_ranges(data, starts, ends)
         hashes = hashes.tolist()
+        known.update((h, older[h]) for h in hashes if h in older)
         new = [i for i, h in enumerate(hashes) if h not in known]
         if new:
             raw = data.tobytes()
