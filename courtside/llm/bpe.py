@@ -8,7 +8,6 @@ vocabulary's strings.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import os
 import unicodedata

@@ -4,7 +4,6 @@ import numpy as np
 from odd_documents import odd_documents
 
 from courtside.llm import mixing
-from courtside.llm.text import read_documents
 
 
 def _targets(sizes, weights=(5, 2, 1), most=3):
