@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtside.operators import context, efficiency, features, ratings, rankings, seeds, team_stats
+from courtside.operators import context, efficiency, features, point_in_time, ratings, rankings, seeds, team_stats
 from courtside.plans.inputs import Inputs
 from courtside.session import fresh_folder
 
@@ -83,3 +83,16 @@ def team_feature_build(spark: SparkSession, folder: str, output: str | None = No
     path = output or fresh_folder(spark, "feature-table")
     table.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def point_in_time_features(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The feature table as a forecaster could have built it when each season's tournament began.
+
+    Training on it shows a model the same gaps that it meets when it forecasts.  The table
+    is written to ``output``, or to a new folder below the checkpoint root, and returned as
+    read back.
+    """
+    inp = Inputs(spark, folder)
+    path = output or fresh_folder(spark, "point-in-time-table")
+    point_in_time.features_as_seen(inp.raw_games, inp.calendar, inp.seeds, inp.conferences, inp.ordinals).write.parquet(path)
+    return spark.read.parquet(path)

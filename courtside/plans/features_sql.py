@@ -5,6 +5,8 @@ under their own names.  The SQL deliberately uses the plain join-and-
 aggregate forms, so it checks the fused Spark plans independently.
 """
 
+import re
+
 # Current valid games: latest LoadedAt row per GameID with usable scores and teams.
 CURRENT_GAMES_CTE = """
 latest AS (SELECT * FROM game_results
@@ -228,3 +230,17 @@ ALL_FEATURE_CTES = (f"{CURRENT_GAMES_CTE}, {EFFICIENCY_CTE}, {TEAM_SEASON_STATS_
                     f"{RANKING_CONSENSUS_CTE}, {TEAM_FEATURES_CTE}")
 
 TEAM_FEATURE_BUILD = f"WITH RECURSIVE {ALL_FEATURE_CTES} SELECT * FROM features"
+
+# Every deadline becomes a league of its own, with all tables as seen from there.
+POINT_IN_TIME_FEATURES = """
+WITH RECURSIVE views AS (
+  SELECT League, Season, League || '@' || Season AS view, min(DayZero) + 134 AS deadline FROM season_calendar GROUP BY ALL),
+seen_game_results AS (
+  SELECT g.* REPLACE (v.view AS League, GameID * 10000 + v.Season AS GameID)
+  FROM game_results g JOIN views v ON v.League = g.League AND g.LoadedAt < v.deadline::TIMESTAMP),
+seen_tourney_seeds AS (SELECT t.* REPLACE (v.view AS League) FROM tourney_seeds t JOIN views v USING (League, Season)),
+seen_team_conferences AS (SELECT t.* REPLACE (v.view AS League) FROM team_conferences t JOIN views v USING (League, Season)),
+seen_rank_ordinals AS (SELECT t.* REPLACE (v.view AS League) FROM rank_ordinals t JOIN views v USING (League, Season)),
+""" + re.sub("game_results|tourney_seeds|team_conferences|rank_ordinals", r"seen_\g<0>", ALL_FEATURE_CTES) + """
+SELECT f.* REPLACE (v.League AS League) FROM features f JOIN views v ON v.view = f.League AND v.Season = f.Season
+"""

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.operators import bracket, opponents, pairs, pregame
+from courtside.operators import bracket, comparables, opponents, pairs, pregame
+from courtside.operators.ratings import elo_ratings
+from courtside.operators.team_stats import team_season_stats
 from courtside.plans.inputs import Inputs
 from courtside.plans.models import ROUNDS, STEP, submission_generation
 from courtside.session import fresh_folder
@@ -55,3 +57,12 @@ def bracket_simulation(spark: SparkSession, folder: str, season: int = TARGET_SE
     placed = chances.select("League", "TeamID").distinct()
     seeds.join(placed, ["League", "TeamID"], "left_anti").write.parquet(f"{path}/unplaced")
     return chances
+
+
+def comparable_team_seasons(spark: SparkSession, folder: str, season: int = TARGET_SEASON) -> DataFrame:
+    """The ten past tournament teams most like each team of ``season``, with the tournament games they won."""
+    inp = Inputs(spark, folder)
+    games = inp.stored_games()
+    profiles = inp.stored("profiles", lambda path: comparables.standard_profiles(
+        team_season_stats(games), elo_ratings(games)).write.parquet(path))
+    return comparables.comparable_teams(profiles, inp.tourney, season)

@@ -1,6 +1,6 @@
 """DuckDB SQL stating what the forecast jobs return, used to test them."""
 
-from courtside.plans.features_sql import CURRENT_GAMES_CTE, elo_cte
+from courtside.plans.features_sql import CURRENT_GAMES_CTE, EFFICIENCY_CTE, TEAM_SEASON_STATS_CTE, elo_cte
 from courtside.plans.matchups_sql import PARSED_CTE
 
 _SIDES = """
@@ -50,3 +50,23 @@ SELECT ID, (SELECT count(*) FROM shared WHERE shared.RowSeq = p.RowSeq) AS Commo
        coalesce(met.n, 0) AS Meetings, coalesce(met.won, 0) AS MeetingsWon_1
 FROM parsed p LEFT JOIN results USING (RowSeq) LEFT JOIN met USING (RowSeq)
 """
+
+_PROFILE = ["AvgScore", "AvgDiff", "FGM", "FGM3", "FTA", '"TO"', "AvgScoreAllowed", "WinRate", "AvgOE", "AvgDE", "NetRating",
+            "AvgTS_combined", "AvgRebRate_combined", "Elo"]
+_SCALED = ", ".join(f"CASE WHEN stddev_pop({c}) OVER s < 1e-9 THEN 0 ELSE ({c} - avg({c}) OVER s) / stddev_pop({c}) OVER s END" for c in _PROFILE)
+
+# Every team is compared with every candidate.
+COMPARABLE_TEAM_SEASONS = f"""
+WITH RECURSIVE {CURRENT_GAMES_CTE}, {EFFICIENCY_CTE}, {TEAM_SEASON_STATS_CTE}, {elo_cte()},
+profiles AS (SELECT League, Season, TeamID, [{_SCALED}] AS p FROM stats JOIN elo USING (League, Season, TeamID)
+             WINDOW s AS (PARTITION BY League, Season)),
+past AS (SELECT League, Season, TeamID, sum(won)::BIGINT AS wins
+         FROM (SELECT League, Season, WTeamID AS TeamID, 1 AS won FROM tourney_results
+               UNION ALL SELECT League, Season, LTeamID, 0 FROM tourney_results) GROUP BY ALL),
+near AS (SELECT a.League, a.TeamID, b.Season AS LikeSeason, b.TeamID AS LikeTeamID, list_distance(a.p, b.p) AS Distance, wins AS TourneyWins
+         FROM profiles a JOIN profiles b ON a.League = b.League AND a.Season = 2026 AND b.Season < 2026
+         JOIN past ON past.League = b.League AND past.Season = b.Season AND past.TeamID = b.TeamID)
+SELECT League, TeamID, row_number() OVER (PARTITION BY League, TeamID ORDER BY Distance, LikeSeason DESC, LikeTeamID)::INT AS Rank,
+       LikeSeason, LikeTeamID, Distance, TourneyWins
+FROM near QUALIFY Rank <= 10
+"""

@@ -17,7 +17,7 @@ from oracle import assert_same, duck
 from test_cases import games_df
 
 
-@pytest.mark.parametrize("name", ["pregame_features", "common_opponent_report"])
+@pytest.mark.parametrize("name", ["pregame_features", "common_opponent_report", "comparable_team_seasons"])
 def test_job_matches_sql(spark, sf01, odd, name):
     for folder in (sf01, odd):
         assert_same(getattr(forecasts, name)(spark, folder), duck(folder, getattr(forecasts_sql, name.upper())))
