@@ -157,16 +157,30 @@ def train(docs: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> Langua
         place = F.row_number().over(Window.partitionBy(*keys).orderBy(chance, "doc_id"))
         chosen = chosen.withColumn("place", place).filter(F.col("place") <= rows_per_language).drop("place")
     chosen = chosen.select("doc_id").distinct()
-    sample = sorted(docs.join(F.broadcast(chosen), "doc_id", "left_semi").collect(), key=lambda r: (r.doc_id, r.lang, r.text))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            features, offsets = ngrams(block.column("text").to_pylist())
+            at, counts = [], []
+            for a, b in zip(offsets, offsets[1:]):
+                own, times = np.unique(features[a:b], return_counts=True)
+                at.append(own.tobytes())
+                counts.append(times.astype(np.min_scalar_type(times.max(initial=0))).tobytes())  # mostly one byte each
+            yield pa.record_batch([block.column("doc_id"), block.column("lang"), pa.array(at, pa.binary()), pa.array(counts, pa.binary())],
+                                  ["doc_id", "lang", "at", "counts"])
+
+    # Only counts come to the driver: at most FEATURES of them for a text, however long it is.
+    sample = sorted(docs.join(F.broadcast(chosen), "doc_id", "left_semi")
+                    .mapInArrow(count, "doc_id long, lang string, at binary, counts binary").collect())
     languages = sorted({r.lang for r in sample})
     if not languages:
         return LanguageModel([], idf, np.zeros((FEATURES, 0)), 1.0)
     labels = np.array([languages.index(r.lang) for r in sample], int)
     rows = []
     for r in sample:
-        features, _ = ngrams([r.text])
-        at, counts = np.unique(features, return_counts=True)
-        rows.append((at.astype(np.int64), SCALE * counts / max(1, len(features)) * idf[at]))
+        at = np.frombuffer(r["at"], np.uint16).astype(np.int64)
+        counts = np.frombuffer(r["counts"], f"u{len(r['counts']) // max(1, len(at)) or 1}").astype(np.int64)
+        rows.append((at, SCALE * counts / max(1, counts.sum()) * idf[at]))
     aside = np.arange(len(rows)) % 5 == 0
     fit = np.flatnonzero(~aside) if (~aside).any() else np.arange(len(rows))
     weights = follow_the_leader([rows[i] for i in fit], labels[fit], len(languages))
