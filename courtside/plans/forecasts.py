@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.operators import bracket, comparables, opponents, pairs, pregame
+from courtside.operators import bracket, comparables, opponents, pairs, picks, pregame
 from courtside.operators.ratings import elo_ratings
 from courtside.operators.team_stats import team_season_stats
 from courtside.plans.inputs import Inputs
@@ -66,3 +66,17 @@ def comparable_team_seasons(spark: SparkSession, folder: str, season: int = TARG
     profiles = inp.stored("profiles", lambda path: comparables.standard_profiles(
         team_season_stats(games), elo_ratings(games)).write.parquet(path))
     return comparables.comparable_teams(profiles, inp.tourney, season)
+
+
+def bracket_picks(spark: SparkSession, folder: str, season: int = TARGET_SEASON, output: str | None = None) -> DataFrame:
+    """Every prediction file's best bracket for a pool, marked against the games played.
+
+    The picks go to ``<output>/picks`` and each file's expected and earned points to
+    ``<output>/points``; without ``output`` a new folder below the checkpoint root is taken.
+    """
+    inp = Inputs(spark, folder)
+    path = output or fresh_folder(spark, "bracket-picks")
+    picks.bracket_picks(inp.table("tourney_slots"), inp.seeds, inp.submissions, inp.tourney, season).write.parquet(f"{path}/picks")
+    filled = spark.read.parquet(f"{path}/picks")
+    picks.bracket_points(filled).write.parquet(f"{path}/points")
+    return filled
