@@ -11,15 +11,19 @@ PROFILE = ["AvgScore", "AvgDiff", "FGM", "FGM3", "FTA", "TO", "AvgScoreAllowed",
 
 
 def standard_profiles(stats: DataFrame, elo: DataFrame) -> DataFrame:
+    """``Profile`` of every team-season: its box-score means and rating, as ``in_deviations`` gives them."""
+    return in_deviations(stats.join(elo, TEAM_SEASON), PROFILE)
+
+
+def in_deviations(rows: DataFrame, columns: list[str]) -> DataFrame:
     """``Profile`` of every team-season: its values in standard deviations from the mean of its league and season.
 
     A value that hardly varies within the season is 0 for all its teams.
     """
-    rows = stats.join(elo, TEAM_SEASON)
     season = rows.groupBy("League", "Season").agg(
-        *[F.avg(c).alias(f"_mean_{c}") for c in PROFILE], *[F.stddev_pop(c).alias(f"_spread_{c}") for c in PROFILE])
+        *[F.avg(c).alias(f"_mean_{c}") for c in columns], *[F.stddev_pop(c).alias(f"_spread_{c}") for c in columns])
     scaled = [F.when(F.col(f"_spread_{c}") < 1e-9, 0.0).otherwise((F.col(c) - F.col(f"_mean_{c}")) / F.col(f"_spread_{c}"))
-              for c in PROFILE]
+              for c in columns]
     return rows.join(season, ["League", "Season"]).select(*TEAM_SEASON, F.array(*scaled).alias("Profile"))
 
 

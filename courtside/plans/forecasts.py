@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.operators import bracket, comparables, opponents, pairs, picks, pregame
+from courtside.operators import bracket, comparables, field, opponents, pairs, picks, pregame
 from courtside.operators.ratings import elo_ratings
 from courtside.operators.team_stats import team_season_stats
 from courtside.plans.inputs import Inputs
+from courtside.plans.matchups import stored_features
 from courtside.plans.models import ROUNDS, STEP, submission_generation
 from courtside.session import fresh_folder
 
@@ -80,3 +81,9 @@ def bracket_picks(spark: SparkSession, folder: str, season: int = TARGET_SEASON,
     filled = spark.read.parquet(f"{path}/picks")
     picks.bracket_points(filled).write.parquet(f"{path}/points")
     return filled
+
+
+def field_projection(spark: SparkSession, folder: str, season: int = 2020) -> DataFrame:
+    """Which teams would be seeded in ``season``, and on which line, learned from the fields of all other seasons."""
+    inp = Inputs(spark, folder)
+    return field.project_field(stored_features(inp), inp.seeds, season)
