@@ -33,6 +33,9 @@ ANCHOR = 40
 RUN = 4096
 #: Different runs under one key beyond which each window goes to a partition of its own hash.
 CROWDED = 4096
+#: Runs that a task sorts at once, and bytes of text whose suffixes it sorts at once; runs of one key stay together.
+SORTED_RUNS = 1 << 18
+SORTED_BYTES = 1 << 20
 
 _NO_ID = -(1 << 63)
 _STEPS = mix(np.arange(1, 5, dtype=np.uint64)) | np.uint64(1)
@@ -214,6 +217,13 @@ def _sorted_runs(runs: np.ndarray) -> np.ndarray:
     return runs[np.lexsort((runs["start"], runs["version"], runs["doc"], runs["content"], runs["key"]))]
 
 
+def _key_shares(runs: list[np.ndarray], partitions: int, shares: int) -> Iterator[list[np.ndarray]]:
+    """The places, in each array of one partition's runs, of those in every share of the keys."""
+    slots = [(r["key"] // np.uint64(partitions) % np.uint64(shares)).astype(np.uint32) for r in runs]
+    for share in range(shares):
+        yield [np.flatnonzero(slot == share) for slot in slots]
+
+
 def _same_content(runs: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum((runs["key"][1:] != runs["key"][:-1]) | (runs["content"][1:] != runs["content"][:-1]))])
 
@@ -254,16 +264,17 @@ def _find_runs(docs: DataFrame, partitions: int, path: str) -> None:
                     yield _table("copy", _rows(raw))
                 else:
                     found.append(_rows(raw))
-        if not found:
-            return
-        runs = _sorted_runs(np.concatenate(found))
-        group = _same_content(runs)
-        yield _table("copy", _later(group, runs["doc"], runs["version"], runs["start"], runs["n"]))
-        runs = runs[np.concatenate([[True], group[1:] != group[:-1]])]
-        first = np.concatenate([[True], runs["key"][1:] != runs["key"][:-1]])
-        sharing = np.diff(np.append(np.flatnonzero(first), len(runs)))[np.cumsum(first) - 1]
-        yield _table("open", runs[((sharing > 1) | runs["periodic"]) & (sharing <= CROWDED)])
-        yield _table("crowded", runs[sharing > CROWDED])
+        for share in _key_shares(found, partitions, 1 + sum(map(len, found)) // SORTED_RUNS):
+            runs = _sorted_runs(np.concatenate([np.zeros(0, _RUN), *[r[i] for r, i in zip(found, share)]]))
+            if not len(runs):
+                continue
+            group = _same_content(runs)
+            yield _table("copy", _later(group, runs["doc"], runs["version"], runs["start"], runs["n"]))
+            runs = runs[np.concatenate([[True], group[1:] != group[:-1]])]
+            first = np.concatenate([[True], runs["key"][1:] != runs["key"][:-1]])
+            sharing = np.diff(np.append(np.flatnonzero(first), len(runs)))[np.cumsum(first) - 1]
+            yield _table("open", runs[((sharing > 1) | runs["periodic"]) & (sharing <= CROWDED)])
+            yield _table("crowded", runs[sharing > CROWDED])
 
     (docs.select("doc", "version", "text").mapInArrow(cut, "part int, copies boolean, runs binary")
      .repartitionById(partitions, F.col("part")).mapInArrow(meet, _SCHEMA).write.partitionBy("kind").parquet(path))
@@ -274,7 +285,10 @@ def _per_document(runs: DataFrame) -> DataFrame:
 
 
 def _sort_open_runs(docs: DataFrame, runs: DataFrame, partitions: int) -> DataFrame:
-    """Repeats among the open runs, found by sorting the suffixes of their texts."""
+    """Repeats among the open runs, found by sorting the suffixes of their texts.
+
+    The windows of crowded runs have their own hash as key, so they are compared by it and need no text.
+    """
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
@@ -285,7 +299,7 @@ def _sort_open_runs(docs: DataFrame, runs: DataFrame, partitions: int) -> DataFr
             start, n, key = (inner.field(f).to_numpy() for f in ("start", "n", "key"))
             key = key.view(np.uint64)
             crowded = np.array(inner.field("kind").to_pylist(), object) == "crowded"
-            times = np.where(crowded, n, 1)
+            times, single = np.where(crowded, n, 1), crowded
             if crowded.any():  # every window of such a run stands for itself
                 place = np.arange(int(times.sum())) - np.repeat(np.cumsum(times) - times, times)
                 single = np.repeat(crowded, times)
@@ -295,22 +309,34 @@ def _sort_open_runs(docs: DataFrame, runs: DataFrame, partitions: int) -> DataFr
                 key = key.copy()
                 key[single] = range_hashes(data, at, at + LENGTH)
             out = np.zeros(len(row), _RUN)
-            out["key"], out["start"], out["n"] = key, start, n
+            out["key"], out["start"], out["n"], out["content"] = key, start, n, single
             out["doc"], out["version"] = block.column("doc").to_numpy()[row], block.column("version").to_numpy()[row]
             begin = offsets[row] + start
+            bytes_of = np.where(single, 0, n + LENGTH - 1)
             parts = list(_split(out, (key % np.uint64(partitions)).astype(np.int64), partitions))
             yield pa.record_batch([
                 pa.array([p for p, _ in parts], pa.int32()), pa.array([_columns(out[i]) for _, i in parts], pa.binary()),
-                pa.array([gather_runs(data, begin[i], n[i] + LENGTH - 1).tobytes() for _, i in parts], pa.binary())],
+                pa.array([gather_runs(data, begin[i], bytes_of[i]).tobytes() for _, i in parts], pa.binary())],
                 ["part", "runs", "texts"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs, texts = [], []
         for batch in batches:
             runs += map(_rows, batch.column("runs").to_pylist())
-            texts += batch.column("texts").to_pylist()
-        if runs:
-            yield _table("sorted", repeats(np.frombuffer(b"".join(texts), np.uint8), np.concatenate(runs)))
+            texts += [np.frombuffer(t, np.uint8) for t in batch.column("texts").to_pylist()]
+        sizes = [np.where(r["content"], 0, r["n"].astype(np.int64) + LENGTH - 1) for r in runs]
+        begins = [np.cumsum(n) - n for n in sizes]
+        shares = 1 + max(sum(map(len, texts)) // SORTED_BYTES, sum(map(len, runs)) // SORTED_RUNS)
+        for share in _key_shares(runs, partitions, shares):
+            some = np.concatenate([np.zeros(0, _RUN), *[r[i] for r, i in zip(runs, share)]])
+            text = np.concatenate([np.zeros(0, np.uint8), *[
+                gather_runs(t, b[i], n[i]) for t, b, n, i in zip(texts, begins, sizes, share)]])
+            single = some["content"] == 1
+            if not single.all():
+                yield _table("sorted", repeats(text, some[~single]))
+            windows = _sorted_runs(some[single])
+            if len(windows):
+                yield _table("sorted", _later(_same_content(windows), *(windows[f] for f in ("doc", "version", "start", "n"))))
 
     touched = texts_of(docs, runs.select("doc", "version"), ["doc", "version"]).join(_per_document(runs), ["doc", "version"])
     return (touched.select("doc", "version", "text", "runs").mapInArrow(fetch, "part int, runs binary, texts binary")

@@ -69,3 +69,22 @@ def test_texts_without_repeats(spark):
     rest = suffix_dedup.without_repeats(docs)
     assert rest.columns == docs.columns
     assert Counter((r.doc_id, r.words, r.text) for r in rest.collect()) == Counter(want)
+
+
+def test_a_task_sorts_bounded_pieces(spark, monkeypatch):
+    """However much text shares keys in a partition, the suffixes of little text are sorted at once."""
+    whole = suffix_dedup.repeats
+
+    def small(texts, runs):
+        assert len(texts) < 60_000
+        return whole(texts, runs)
+
+    monkeypatch.setattr(suffix_dedup, "repeats", small)
+    monkeypatch.setattr(suffix_dedup, "SORTED_BYTES", 20_000, raising=False)
+    monkeypatch.setattr(suffix_dedup, "SORTED_RUNS", 500, raising=False)
+    rng = np.random.default_rng(8)
+    word = lambda: "".join(map(chr, rng.integers(97, 123, 9)))
+    passages = [" ".join(word() for _ in range(14)) for _ in range(300)]
+    rows = [(i, f"{word()} {passages[i % 300]} {word()} {passages[i * 7 % 300]} {word()}") for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    assert _found(docs) == _brute_force(docs.collect())
