@@ -34,6 +34,8 @@ WORDS = 5
 SIMILARITY = 75
 #: Documents of a group that one task compares with each other.
 TILE = 2048
+#: Signatures that a task gathers before it deals them out to the partitions.
+HELD_SIGNATURES = 1 << 17
 #: Bins of a shingle set's histogram.
 _BINS = 1024
 _WORD_PLACES = mix(np.arange(1, WORDS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -146,7 +148,8 @@ def _candidates(docs: DataFrame, path: str) -> None:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, int] = {}  # equal sets of a task sign once
-        for block in blocks(batches, 4 << 20):
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+        for block in blocks(batches, 1 << 20):
             ids = block.column("doc_id").to_pylist()
             values, offsets = shingle_sets(*utf8_buffer(block.column("text")))
             sizes = np.diff(offsets)
@@ -171,16 +174,24 @@ def _candidates(docs: DataFrame, path: str) -> None:
             if same:
                 yield _rows("same", *zip(*same), [None] * len(same), [i % partitions for i in range(len(same))])
             marks, owner = signatures(values, offsets)
-            marks, owner = marks[signing[owner]], owner[signing[owner]]
-            part = (marks % np.uint64(partitions)).astype(np.int64)
-            order = np.argsort(part, kind="stable")
-            cuts = np.searchsorted(part[order], np.arange(partitions + 1))
-            # Five more bytes tell the signatures of a partition apart; a chance match is caught by the comparison.
-            short = (marks[order] // np.uint64(partitions)).view(np.uint8).reshape(-1, 8)[:, :5]
-            whose = np.array([i or 0 for i in ids], np.int64)[owner[order]]
-            full = np.flatnonzero(np.diff(cuts)).tolist()
-            yield _rows("sign", [None] * len(full), [None] * len(full), [
-                short[cuts[p]:cuts[p + 1]].tobytes() + whose[cuts[p]:cuts[p + 1]].tobytes() for p in full], full)
+            held.append((marks[signing[owner]], np.array([i or 0 for i in ids], np.int64)[owner[signing[owner]]]))
+            if sum(len(m) for m, _ in held) >= HELD_SIGNATURES:
+                yield deal(held)
+                held = []
+        if held:
+            yield deal(held)
+
+    def deal(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        marks, ids = map(np.concatenate, zip(*held))
+        part = (marks % np.uint64(partitions)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        cuts = np.searchsorted(part[order], np.arange(partitions + 1))
+        # Five more bytes tell the signatures of a partition apart; a chance match is caught by the comparison.
+        short = (marks[order] // np.uint64(partitions)).view(np.uint8).reshape(-1, 8)[:, :5]
+        whose = ids[order]
+        full = np.flatnonzero(np.diff(cuts)).tolist()
+        return _rows("sign", [None] * len(full), [None] * len(full), [
+            short[cuts[p]:cuts[p + 1]].tobytes() + whose[cuts[p]:cuts[p + 1]].tobytes() for p in full], full)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks, ids = [], []
