@@ -66,6 +66,18 @@ def test_resumed_fold_equals_single_fold(spark, scratch):
         assert a[3] == pytest.approx(b[3], abs=1e-9)
 
 
+def test_a_run_reads_its_state_once_and_keeps_idle_leagues(spark, scratch, monkeypatch):
+    g = games_df(spark, RATING_GAMES)
+    later = g.withColumns({"League": F.lit("X"), "Season": F.col("Season") + 1, "GameID": F.col("GameID") + 100})
+    reads, read = [], ratings._read_state
+    monkeypatch.setattr(ratings, "_read_state", lambda *a: reads.append(a) or read(*a))
+    saved = sorted(tuple(r) for r in ratings.elo_ratings_resumable(g.unionByName(later), f"{scratch}/idle").collect())
+    assert len(reads) == 2  # before the first season and after the last
+    full = sorted(tuple(r) for r in ratings.elo_ratings(g.unionByName(later)).collect())
+    assert [r[:3] for r in saved] == [r[:3] for r in full]
+    assert [r[3] for r in saved] == pytest.approx([r[3] for r in full], abs=1e-9)
+
+
 def test_side_means_and_missing_sides(spark):
     stats = {r.TeamID: r for r in team_stats.team_season_stats(games_df(spark, RATING_GAMES[:3])).collect()}
     t = stats[1102]
