@@ -88,14 +88,16 @@ def touched_seasons(batch: DataFrame, current: DataFrame) -> DataFrame:
     return batch.select(*PARTITIONS).union(old.select(*PARTITIONS)).distinct()
 
 
-def merge_into_current_table(spark: SparkSession, batch: DataFrame, path: str) -> None:
+def merge_into_current_table(spark: SparkSession, batch: DataFrame, path: str, touched: DataFrame | None = None) -> None:
     """Merge feed rows into the stored current-row table.
 
     A batch row replaces the stored row of its GameID when its LoadedAt is
     later; a game whose newest row is invalid leaves the clean table.
-    Replaying a batch gives the same table.
+    Replaying a batch gives the same table.  ``touched`` has the batch's
+    ``touched_seasons`` if they are already stored.
     """
     current = read_current_table(spark, path)
-    touched = touched_seasons(batch, current).checkpoint(eager=True)
+    if touched is None:
+        touched = touched_seasons(batch, current).checkpoint(eager=True)
     stored = in_partitions(current, touched, PARTITIONS).select(*GAME_COLUMNS)
     replace_partitions(spark, current_rows(stored.unionByName(batch.select(*GAME_COLUMNS))), path, PARTITIONS, touched)
