@@ -22,7 +22,6 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +29,7 @@ from pyspark.sql import functions as F
 from courtside.llm.bpe import read_vocabulary
 from courtside.llm.text import (SPACE_CHARS, blocks, distinct_ranges, gather_runs, read_documents,
                                 shuffle_partitions, utf8_buffer, word_bounds)
-from courtside.session import fresh_folder
+from courtside.session import file_system, fresh_folder
 
 MAGIC = b"TOKPFOR1"
 BLOCK = 1024
@@ -76,11 +75,6 @@ def unpack_block(raw: memoryview) -> np.ndarray:
     return (rest + head["least"])[:int(head["ids"])]
 
 
-def file_system(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system and inner path of a URI or a plain path."""
-    return fs.FileSystem.from_uri(path if "://" in path else f"file://{os.path.abspath(path.removeprefix('file:'))}")
-
-
 class ShardWriter:
     """Writes the ids of documents one after the other; the file appears under its name when it is complete."""
 
