@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from courtside.operators.boosting import Forest
 
-#: Rows explained at a time, so that a tree's work arrays stay in the cache.
-_CHUNK = 512
+#: Rows and trees explained at a time, so that the work arrays stay in the cache.
+_CHUNK = 256
+_TREES = 8
 
 
 @dataclass
@@ -63,25 +64,47 @@ class TreeShares:
         return cls(places[:, :, 0].astype(int), places[:, :, 1], places[:, :, 2],
                    values[:, None, None] * (leads - missing) * joint, float(values @ places[:, :, 3].prod(1)))
 
-    def add_to(self, total: np.ndarray, values: np.ndarray) -> None:
-        """Add this tree's contributions for each row of ``values`` to ``total`` (a column per feature)."""
-        leaves, width = self.feature.shape
-        own = values[:, self.feature]
-        pattern = ((own > self.low) & (own <= self.high)) @ (1 << np.arange(width))
-        added = self.shares[np.arange(leaves), pattern].reshape(len(values), -1)
-        total += added @ (self.feature.reshape(-1, 1) == np.arange(total.shape[1])).astype(float)
-
 
 def contributions(trees: list[TreeShares], values: np.ndarray) -> np.ndarray:
     """Each feature's contribution to the log odds of each row of ``values``."""
     total = np.zeros(values.shape)
-    for start in range(0, len(values), _CHUNK):
-        part = slice(start, start + _CHUNK)
-        for tree in trees:
-            tree.add_to(total[part], values[part])
+    ends = np.concatenate([np.concatenate([t.low.ravel(), t.high.ravel()]) for t in trees])
+    owner = np.concatenate([np.tile(t.feature.ravel(), 2) for t in trees])
+    cuts = [np.unique(ends[(owner == f) & np.isfinite(ends)]) for f in range(values.shape[1])]
+    ranges = [np.searchsorted(c, column) for c, column in zip(cuts, values.T)]
+    for start in range(0, len(trees), _TREES):
+        _add(trees[start:start + _TREES], cuts, ranges, total)
     return total
 
 
+def _add(trees: list[TreeShares], cuts: list[np.ndarray], ranges: list[np.ndarray], total: np.ndarray) -> None:
+    """Add what ``trees`` contribute for rows whose values lie in these ``ranges`` between the ``cuts``."""
+    width, leaves = max(t.feature.shape[1] for t in trees), sum(len(t.feature) for t in trees)
+    owner, shares, first = np.zeros((leaves, width), int), [], []
+    patterns = [np.zeros((len(c) + 2, leaves), np.min_scalar_type((1 << width) - 1)) for c in cuts]
+    leaf = size = 0
+    for tree in trees:
+        count, places = tree.feature.shape
+        owner[leaf:leaf + count, :places] = tree.feature
+        shares.append(np.pad(tree.shares.reshape(-1, places), ((0, 0), (0, width - places))))
+        first.append(size + np.arange(count) * tree.shares.shape[1])
+        leaf, size = leaf + count, size + len(shares[-1])
+    low, high = [np.concatenate([np.pad(getattr(t, end), ((0, 0), (0, width - t.feature.shape[1])), constant_values=np.nan) for t in trees])
+                 for end in ("low", "high")]
+    for feature, (cut, pattern) in enumerate(zip(cuts, patterns)):  # a place's bit is set in the ranges from low to high
+        at, place = np.nonzero((owner == feature) & ~np.isnan(low))
+        bit = (1 << place).astype(pattern.dtype)
+        np.add.at(pattern, (np.searchsorted(cut, low[at, place], "right"), at), bit)
+        np.subtract.at(pattern, (np.searchsorted(cut, high[at, place]) + 1, at), bit)
+        np.add.accumulate(pattern, out=pattern)
+    shares, first = np.concatenate(shares), np.concatenate(first)
+    to_feature = (owner.reshape(-1, 1) == np.arange(len(cuts))).astype(float)
+    used = [(p, r) for p, r in zip(patterns, ranges) if p.any()]
+    for rows in (slice(i, i + _CHUNK) for i in range(0, len(total), _CHUNK)):
+        found = sum(p.take(r[rows], 0) for p, r in used)
+        total[rows] += shares.take(first + found, 0).reshape(len(found), -1) @ to_feature
+
+
 def explain(vectors: DataFrame, model: Forest, key: str = "ID") -> DataFrame:
     """``key``, ``Feature``, ``Value`` and ``Contribution``: how the model came to its log odds for each vector.
 
