@@ -243,3 +243,15 @@ def test_quarantine_rows_have_reasons(spark, odd):
     q = predictions.quarantine_rows(inp.submissions, inp.requests).toPandas()
     assert len(q) > 0 and q.Reason.notna().all()
     assert set(q.Reason) <= {"unknown or malformed ID", "unusable prediction"}
+
+
+def test_ranking_consensus_leaves_the_rankings_where_they_are(spark):
+    rows = spark.range(1000).selectExpr("if(id < 500, 'M', 'W') AS League", "int(2020 + id % 2) AS Season", "int(id % 50) AS RankingDayNum", "'AAA' AS SystemName",
+                                        "id % 20 AS TeamID", "int(id % 20 + 1) AS OrdinalRank")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if both sides were large
+    try:
+        plan = rankings.ranking_consensus(rows)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
