@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -255,3 +256,9 @@ def test_ranking_consensus_leaves_the_rankings_where_they_are(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_rating_columns_keep_their_values_and_nulls():
+    columns = [pa.array([1, 2**53 + 1]), pa.array([None, 2**53 + 1]), pa.nulls(2, pa.float64()), pa.array(["M", "W"]), pa.array([0.5, None])]
+    assert [ratings._listed(c) for c in columns] == [c.to_pylist() for c in columns]
+    assert all(type(v) is type(w) for c in columns for v, w in zip(ratings._listed(c), c.to_pylist()))
