@@ -2,7 +2,7 @@
 
 The stored form is the *current-row table*: each GameID's latest row (valid
 or not) with a ``Reason`` column that is null for valid games, partitioned by
-League and Season.  The clean table is its valid rows.  Keeping the invalid
+League and Season, or by Season alone where many leagues change at once.  The clean table is its valid rows.  Keeping the invalid
 latest rows makes a merge order-independent and idempotent: merging is "latest
 LoadedAt wins", whatever arrives when and however often.
 
@@ -12,6 +12,7 @@ versions of their games; all other partitions keep their files.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,9 +73,9 @@ def ingest_games(raw: DataFrame) -> IngestResult:
     return IngestResult(clean_games(cur), quarantined(cur), feed_counts(raw))
 
 
-def write_current_table(raw: DataFrame, path: str) -> None:
-    """Write the current-row table of ``raw`` to the new folder ``path``."""
-    replace_partitions(raw.sparkSession, current_rows(raw), path, PARTITIONS)
+def write_current_table(raw: DataFrame, path: str, stored_by: Sequence[str] = PARTITIONS, touched: DataFrame | None = None) -> None:
+    """Write the current-row table of ``raw`` to the new folder ``path``; ``touched`` has its league-seasons, if known."""
+    replace_partitions(raw.sparkSession, current_rows(raw), path, stored_by, touched)
 
 
 def read_current_table(spark: SparkSession, path: str) -> DataFrame:
@@ -88,16 +89,18 @@ def touched_seasons(batch: DataFrame, current: DataFrame) -> DataFrame:
     return batch.select(*PARTITIONS).union(old.select(*PARTITIONS)).distinct()
 
 
-def merge_into_current_table(spark: SparkSession, batch: DataFrame, path: str, touched: DataFrame | None = None) -> None:
+def merge_into_current_table(spark: SparkSession, batch: DataFrame, path: str, touched: DataFrame | None = None,
+                             stored_by: Sequence[str] = PARTITIONS) -> None:
     """Merge feed rows into the stored current-row table.
 
     A batch row replaces the stored row of its GameID when its LoadedAt is
     later; a game whose newest row is invalid leaves the clean table.
     Replaying a batch gives the same table.  ``touched`` has the batch's
-    ``touched_seasons`` if they are already stored.
+    ``touched_seasons`` if they are already stored.  ``stored_by`` names the
+    columns that the table was written by.
     """
     current = read_current_table(spark, path)
     if touched is None:
         touched = touched_seasons(batch, current).checkpoint(eager=True)
-    stored = in_partitions(current, touched, PARTITIONS).select(*GAME_COLUMNS)
-    replace_partitions(spark, current_rows(stored.unionByName(batch.select(*GAME_COLUMNS))), path, PARTITIONS, touched)
+    stored = in_partitions(current, touched, stored_by).select(*GAME_COLUMNS)
+    replace_partitions(spark, current_rows(stored.unionByName(batch.select(*GAME_COLUMNS))), path, stored_by, touched)
